@@ -36,6 +36,11 @@ def parse_polarity(polarity: Column | str) -> Column:
     return trim_control(_col(polarity)).try_cast(POLARITY_TYPE)
 
 
+# Type in which a total and its rounding bounds are compared: Spark would
+# otherwise widen both to a type of fewer places and round the total.
+_EXACT_COMPARE = T.DecimalType(38, 20)
+
+
 def rounded_mean(total: Column | str, count: Column | str, scale: int = 2) -> Column:
     """``total / count`` rounded half away from zero to ``scale`` places.
 
@@ -43,21 +48,23 @@ def rounded_mean(total: Column | str, count: Column | str, scale: int = 2) -> Co
     that quotient again could round twice. The candidate is therefore checked
     exactly against ``count``: with ``c`` the candidate and ``h`` half a unit,
     the mean rounds to ``c`` iff ``(c - h) * count <= total < (c + h) * count``
-    (mirrored for negative totals); otherwise it moves one unit. NULL when the
-    count is zero or NULL.
+    (mirrored for negative totals); otherwise it moves one unit. Totals need
+    at most 20 places and 18 integer digits. NULL when the count is zero or
+    NULL.
     """
     total, count = _col(total), _col(count)
     quotient = F.try_divide(total, count)
     candidate = F.round(quotient, scale)
     half = F.lit(Decimal(5).scaleb(-(scale + 1)))
     unit = F.lit(Decimal(1).scaleb(-scale))
-    lower = (candidate - half) * count
-    upper = (candidate + half) * count
+    exact = total.cast(_EXACT_COMPARE)
+    lower = ((candidate - half) * count).cast(_EXACT_COMPARE)
+    upper = ((candidate + half) * count).cast(_EXACT_COMPARE)
     rounded = (
-        F.when((total >= 0) & (total < lower), candidate - unit)
-        .when((total >= 0) & (total >= upper), candidate + unit)
-        .when((total < 0) & (total <= lower), candidate - unit)
-        .when((total < 0) & (total > upper), candidate + unit)
+        F.when((exact >= 0) & (exact < lower), candidate - unit)
+        .when((exact >= 0) & (exact >= upper), candidate + unit)
+        .when((exact < 0) & (exact <= lower), candidate - unit)
+        .when((exact < 0) & (exact > upper), candidate + unit)
         .otherwise(candidate)
     )
     return F.when(count > 0, rounded.cast(T.DecimalType(38, scale)))

@@ -96,7 +96,7 @@ def merge_days(spark: SparkSession, lines: DataFrame, store_dir: str, days, stat
     if not pending:
         return False
     batch = landing_day(lines).filter(F.col("day").isin(pending))
-    summary_store.merge_into(spark, store_dir, state(batch), set(pending), merge)
+    summary_store.merge_into(spark, store_dir, state(batch), pending, merge)
     return True
 
 

@@ -11,7 +11,7 @@ rewrites the same content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -59,34 +59,40 @@ def merged_tags(spark: SparkSession, store_dir: str) -> set[str]:
     return {r["tag"] for r in rows}
 
 
-def commit(spark: SparkSession, store_dir: str, summary: DataFrame, tags: set[str],
+def _tag_frame(spark: SparkSession, tags) -> DataFrame:
+    return spark.createDataFrame([(t,) for t in sorted(tags)],
+                                 T.StructType([T.StructField("tag", T.StringType())]))
+
+
+def commit(spark: SparkSession, store_dir: str, summary: DataFrame, tags: DataFrame,
            version: int) -> None:
-    """Write ``summary`` and ``tags`` as version ``version``; tags last."""
+    """Write ``summary`` and the ``tags`` table as version ``version``; tags last."""
     target = _version_dir(store_dir, version)
     summary.write.mode("overwrite").parquet(f"{target}/summary")
-    tag_rows = spark.createDataFrame([(t,) for t in sorted(tags)],
-                                     T.StructType([T.StructField("tag", T.StringType())]))
-    tag_rows.coalesce(1).write.mode("overwrite").parquet(f"{target}/tags")
+    tags.coalesce(1).write.mode("overwrite").parquet(f"{target}/tags")
 
 
-def merge_into(spark: SparkSession, store_dir: str, batch_summary: DataFrame, new_tags: set[str],
-               merge, version: int | None = None) -> int:
+def merge_into(spark: SparkSession, store_dir: str, batch_summary: DataFrame, new_tags=(),
+               merge=None, version: int | None = None) -> int:
     """Merge ``batch_summary`` into the store and record ``new_tags``.
 
     ``merge`` turns the union of the current summary and the batch summary
     into the new summary (a ``groupBy`` of sums). ``version`` defaults to
-    the next number. Returns the version written.
+    the next number; a stream passes its batch id, which already makes a
+    re-run batch rewrite its own version, and records no tags. Returns the
+    version written.
     """
     current_version = latest_version(spark, store_dir)
     if version is None:
         version = 0 if current_version is None else current_version + 1
-    previous = None if version == 0 else _version_dir(store_dir, version - 1)
-    if previous is not None:
+    added = _tag_frame(spark, new_tags)
+    if version > 0:
+        previous = _version_dir(store_dir, version - 1)
         current = spark.read.parquet(f"{previous}/summary")
-        tags = {r["tag"] for r in spark.read.parquet(f"{previous}/tags").collect()}
+        tags = spark.read.parquet(f"{previous}/tags").unionByName(added).distinct()
         combined = current.unionByName(batch_summary.select(*current.columns))
     else:
-        tags = set()
+        tags = added
         combined = batch_summary
-    commit(spark, store_dir, merge(combined), tags | set(new_tags), version)
+    commit(spark, store_dir, merge(combined), tags, version)
     return version

@@ -67,7 +67,7 @@ def _summary_handler(spark: SparkSession, state_dir: str, state, merge):
         try:
             _write_rejects(lines, state_dir, batch_id)
             summary_store.merge_into(spark, f"{state_dir.rstrip('/')}/summary", state(lines),
-                                     {str(batch_id)}, merge, version=batch_id)
+                                     merge=merge, version=batch_id)
         finally:
             lines.unpersist()
     return handle
