@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from storepulse.operators import flights as flight_ops
 from storepulse.operators import lines as line_ops
 from storepulse.operators import pricing, sentiment, text_reports
-from storepulse.schemas import APP_COLUMNS, FLIGHT_SCHEMA, REVIEW_COLUMNS
-from storepulse.sources import number_lines, read_export_folder, read_report_lines, write_report
+from storepulse.schemas import APP_COLUMNS, APP_WIDTH, FLIGHT_SCHEMA, HEADERS, REVIEW_COLUMNS, REVIEW_WIDTH
+from storepulse.sources import read_export_folder, read_report_lines, write_report
+from storepulse.sources.export_folder import number_selected_lines
 from storepulse.sources.reports import check_output_path
 
 
@@ -38,10 +39,12 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, value, reason) for non-header lines whose width
-    is neither 13 nor 5. Only these rows are numbered; the per-split line
-    counts that give their numbers aggregate over all lines."""
-    rejects = line_ops.reject_malformed_lines(lines)
-    return number_lines(lines, wanted=rejects).select("file_name", "line_no", "value", "reason")
+    is neither 13 nor 5, numbered in the same scan that counts each split's
+    lines."""
+    routed = line_ops.with_width(lines)
+    rejected = (~F.col("value").isin(*HEADERS)) & ~F.col("width").isin(APP_WIDTH, REVIEW_WIDTH)
+    return number_selected_lines(routed, rejected,
+                                 {"value": F.col("value"), "reason": line_ops.reject_reason()})
 
 
 def write_rejects(lines: DataFrame, path: str, replace: bool = False) -> None:

@@ -95,7 +95,12 @@ def merge_days(spark: SparkSession, lines: DataFrame, store_dir: str, days, stat
     pending = sorted(set(days) - summary_store.merged_tags(spark, store_dir))
     if not pending:
         return False
-    batch = landing_day(lines).filter(F.col("day").isin(pending))
+    # A range on arrived_at reaches the scan (row groups outside it are
+    # skipped); the exact day test follows.
+    first = F.lit(f"{pending[0]}T00:00:00Z").cast("timestamp")
+    after = F.lit(f"{pending[-1]}T00:00:00Z").cast("timestamp") + F.expr("INTERVAL 1 DAY")
+    in_range = (F.col("arrived_at") >= first) & (F.col("arrived_at") < after)
+    batch = landing_day(lines.filter(in_range)).filter(F.col("day").isin(pending))
     summary_store.merge_into(spark, store_dir, state(batch), pending, merge)
     return True
 
