@@ -94,12 +94,14 @@ def sentiment_job(spark: SparkSession, input_dir: str, output_dir: str,
                   valid_by: str = "polarity", threshold_on: str = "exact",
                   replace: bool = False) -> DataFrame:
     """App sentiment report of one folder mixing app and review exports,
-    split by field count, written as text at ``output_dir``."""
+    split by field count, written as text at ``output_dir``.
+
+    Each line becomes at most one additive contribution row, so the folder
+    is scanned once for the report and grouped once by app; no join."""
     lines, rejects = _prepare(spark, input_dir, output_dir, rejects_dir, replace)
-    report = sentiment.app_sentiment_report(
-        app_lines_of(lines), review_lines_of(lines), content_rating=content_rating,
-        min_reviews=min_reviews, min_polarity=min_polarity, valid_by=valid_by,
-        threshold_on=threshold_on, trim=False)
+    contributions = sentiment.line_contributions(lines.select("value"), content_rating, valid_by)
+    report = sentiment.sentiment_report_from_contributions(
+        contributions, min_reviews=min_reviews, min_polarity=min_polarity, threshold_on=threshold_on)
     write_report(text_reports.app_sentiment_text(report), output_dir, replace=replace,
                  input_paths=[input_dir])
     write_rejects(lines, rejects, replace=replace)

@@ -28,7 +28,9 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no) of a landed-lines table.
 
     A file that landed twice appears twice with identical rows; it counts
-    once. Deduplication aggregates partially on the map side, so repeated
-    copies inside one task are dropped before the shuffle.
+    once. Rows equal in (file_name, line_no) are whole copies, so a
+    ``distinct`` over the selected columns is exact. With every column a
+    grouping key it runs as a hash aggregate, partial in each task, rather
+    than the sort-based plan ``dropDuplicates`` needs to keep a string.
     """
-    return lines.dropDuplicates(["file_name", "line_no"])
+    return lines.distinct()
