@@ -252,7 +252,7 @@ def streaming_airport_delay_report(spark: SparkSession, tables_dir: str) -> Data
     query = flight_stream.start_airport_delay_stream(
         spark, _flight_source(tables_dir), report, report + "-checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(report)
+    return flight_stream.current_report(spark, report)
 
 
 def streaming_late_airline_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,4 +263,4 @@ def streaming_late_airline_report(spark: SparkSession, tables_dir: str) -> DataF
     query = flight_stream.start_late_airline_stream(
         spark, _flight_source(tables_dir), report, report + "-checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(report)
+    return flight_stream.current_report(spark, report)

@@ -96,3 +96,33 @@ def merge_into(spark: SparkSession, store_dir: str, batch_summary: DataFrame, ne
         combined = batch_summary
     commit(spark, store_dir, merge(combined), tags, version)
     return version
+
+
+def drop_version(spark: SparkSession, store_dir: str, version: int) -> None:
+    """Delete one version directory. Callers pass only versions they wrote
+    themselves in the same run."""
+    hpath, fs = _fs(spark, _version_dir(store_dir, version))
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
+def replace_version(spark: SparkSession, store_dir: str, summary: DataFrame, version: int) -> None:
+    """Write ``summary`` as version ``version`` with no tags (a stream's
+    full result for one batch)."""
+    commit(spark, store_dir, summary, _tag_frame(spark, ()), version)
+
+
+class RunVersions:
+    """Versions written by one running stream; all but the newest two are
+    removed as new ones land, so the store's listing stays short. Versions
+    from earlier runs are left alone."""
+
+    def __init__(self, spark: SparkSession, store_dir: str, keep: int = 2):
+        self.spark, self.store_dir, self.keep = spark, store_dir, keep
+        self.written: list[int] = []
+
+    def wrote(self, version: int) -> None:
+        if version not in self.written:
+            self.written.append(version)
+        while len(self.written) > self.keep:
+            drop_version(self.spark, self.store_dir, self.written.pop(0))

@@ -62,12 +62,15 @@ def _write_rejects(lines: DataFrame, state_dir: str, batch_id: int) -> None:
 
 
 def _summary_handler(spark: SparkSession, state_dir: str, state, merge):
+    store = f"{state_dir.rstrip('/')}/summary"
+    versions = summary_store.RunVersions(spark, store)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = _with_row_ids(batch).persist()
         try:
             _write_rejects(lines, state_dir, batch_id)
-            summary_store.merge_into(spark, f"{state_dir.rstrip('/')}/summary", state(lines),
-                                     merge=merge, version=batch_id)
+            summary_store.merge_into(spark, store, state(lines), merge=merge, version=batch_id)
+            versions.wrote(batch_id)
         finally:
             lines.unpersist()
     return handle

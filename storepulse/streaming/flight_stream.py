@@ -5,7 +5,7 @@ exact sums of :mod:`storepulse.operators.flights`, checkpointed with the
 source offsets, so a restart neither loses nor recounts a row. Each batch
 emits the full aggregated table (one row per airport or airline-year, a
 bounded set), and ``foreachBatch`` turns the sums into the report and
-replaces the stored report.
+stores it as a new report version.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.operators import flights as flight_ops
+from storepulse.sources import summary_store
 from storepulse.schemas import FLIGHT_SCHEMA
 
 
@@ -28,8 +29,14 @@ def flight_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 def _start(sums: DataFrame, finish, report_dir: str, checkpoint_dir: str,
            available_now: bool, name: str | None) -> StreamingQuery:
+    spark = sums.sparkSession
+    versions = summary_store.RunVersions(spark, report_dir)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(report_dir)
+        # The batch is the whole aggregated table; it becomes the report
+        # version of this batch id, visible once complete.
+        summary_store.replace_version(spark, report_dir, finish(batch), batch_id)
+        versions.wrote(batch_id)
 
     writer = (sums.writeStream.outputMode("complete").foreachBatch(handle)
               .option("checkpointLocation", checkpoint_dir))
@@ -43,7 +50,8 @@ def start_airport_delay_stream(spark: SparkSession, source: str, report_dir: str
                                checkpoint_dir: str, available_now: bool = True,
                                max_files_per_trigger: int | None = None,
                                name: str | None = None) -> StreamingQuery:
-    """Keep (airport, avg_arrival_delay, avg_departure_delay) at ``report_dir``."""
+    """Keep (airport, avg_arrival_delay, avg_departure_delay) current in the
+    store at ``report_dir`` (read it with :func:`current_report`)."""
     sums = flight_ops.delay_sums(flight_stream(spark, source, max_files_per_trigger))
     return _start(sums, flight_ops.finish_delays, report_dir, checkpoint_dir, available_now, name)
 
@@ -53,7 +61,13 @@ def start_late_airline_stream(spark: SparkSession, source: str, report_dir: str,
                               max_files_per_trigger: int | None = None,
                               name: str | None = None) -> StreamingQuery:
     """Keep (airline, year, late_pct) of airline-years at or above ``min_pct``
-    at ``report_dir``; an airline-year leaves when its share drops below."""
+    current in the store at ``report_dir``; an airline-year leaves when its
+    share drops below."""
     sums = flight_ops.late_sums(flight_stream(spark, source, max_files_per_trigger))
     return _start(sums, lambda s: flight_ops.finish_late(s, min_pct), report_dir, checkpoint_dir,
                   available_now, name)
+
+
+def current_report(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The report as of the last completed batch."""
+    return summary_store.read_summary(spark, report_dir)

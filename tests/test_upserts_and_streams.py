@@ -111,8 +111,10 @@ def test_flight_streams_match_batch(spark, data_root, tmp_path):
     report = str(tmp_path / "delay")
     flight_stream.start_airport_delay_stream(spark, source, report, report + "-ck",
                                              max_files_per_trigger=2).awaitTermination()
-    assert rows_of(spark.read.parquet(report)) == rows_of(tables.airport_delay_report(spark, d))
+    assert rows_of(flight_stream.current_report(spark, report)) == rows_of(tables.airport_delay_report(spark, d))
     late = str(tmp_path / "late")
     flight_stream.start_late_airline_stream(spark, source, late, late + "-ck",
                                             max_files_per_trigger=2).awaitTermination()
-    assert rows_of(spark.read.parquet(late)) == rows_of(tables.late_airline_report(spark, d))
+    assert rows_of(flight_stream.current_report(spark, late)) == rows_of(tables.late_airline_report(spark, d))
+    kept = [p for p in os.listdir(late) if p.startswith("v")]
+    assert 1 <= len(kept) <= 2
