@@ -21,7 +21,7 @@ from storepulse.operators.reviews import passes_thresholds, with_mean_polarity
 from storepulse.plans import upserts
 from storepulse.plans.jobs import rejected_lines
 from storepulse.sources import summary_store
-from storepulse.sources.export_folder import _qualified
+from storepulse.sources.export_folder import relative_file_name
 
 # Files older than this, relative to the newest file seen, would be ignored
 # by the file source; late exports must still count, so the window is wide.
@@ -35,11 +35,8 @@ def export_line_stream(spark: SparkSession, landing_dir: str,
               .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    prefix = _qualified(spark, landing_dir) + "/"
-    path = F.col("_metadata.file_path")
-    relative = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
     return reader.text(landing_dir).select(
-        relative.alias("file_name"), "value",
+        relative_file_name(spark, landing_dir).alias("file_name"), "value",
         F.col("_metadata.file_block_start").alias("block_start"))
 
 

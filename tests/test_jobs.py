@@ -179,5 +179,7 @@ def test_read_export_lines_keeps_blank_lines(spark, tmp_path):
     folder = str(tmp_path / "r")
     _write(os.path.join(folder, "x", "a.csv"), ["a", "", "c"])
     _write(os.path.join(folder, "b.csv"), ["d"])
+    _write(os.path.join(folder, "sub dir", "é+1%20 x.csv"), ["e"])
     got = sorted(tuple(r) for r in jobs.read_export_lines(spark, folder).collect())
-    assert got == [("b.csv", "d"), ("x/a.csv", ""), ("x/a.csv", "a"), ("x/a.csv", "c")]
+    assert got == [("b.csv", "d"), ("sub dir/é+1%20 x.csv", "e"),
+                   ("x/a.csv", ""), ("x/a.csv", "a"), ("x/a.csv", "c")]
