@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators import catalogue, flights, lines, pricing, reviews, sentiment, summaries
 from storepulse.operators import text_reports
+from storepulse.plans import jobs, upserts
 from storepulse.session import scratch_path
 from storepulse.sources import distinct_lines, read_table
+from storepulse.streaming import flight_stream
 
 
 def _apps(spark, d):
@@ -195,14 +197,12 @@ def merge_review_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def airport_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the airport delay report as text; return the written lines."""
-    from storepulse.plans import jobs
     return jobs.airport_delay_job(spark, f"{tables_dir}/flight_stats.parquet",
                                   scratch_path(spark, "airport-delay-report"))
 
 
 def late_airline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the late airline report as text; return the written lines."""
-    from storepulse.plans import jobs
     return jobs.late_airline_job(spark, f"{tables_dir}/flight_stats.parquet",
                                  scratch_path(spark, "late-airline-report"))
 
@@ -215,7 +215,6 @@ def _landed_lines(spark, d):
 def _upsert_by_day(spark, tables_dir, upsert, read):
     """Merge the oldest landing day, then every day (the oldest is skipped
     as already merged), then the oldest again (a no-op), into a new store."""
-    from storepulse.plans import upserts
     lines = _landed_lines(spark, tables_dir)
     store = scratch_path(spark, "summary-store")
     days = upserts.landed_days(lines)
@@ -227,14 +226,12 @@ def _upsert_by_day(spark, tables_dir, upsert, read):
 
 def upsert_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored per-category price summary after merging every landing day."""
-    from storepulse.plans import upserts
     return _upsert_by_day(spark, tables_dir, upserts.upsert_category_days,
                           upserts.read_category_summary)
 
 
 def upsert_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored per-app review summary after merging every landing day."""
-    from storepulse.plans import upserts
     return _upsert_by_day(spark, tables_dir, upserts.upsert_review_days,
                           upserts.read_review_summary)
 
@@ -247,7 +244,6 @@ def _flight_source(tables_dir: str) -> str:
 def streaming_airport_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the airport delay stream over the flight batches until caught up;
     return the stored report."""
-    from storepulse.streaming import flight_stream
     report = scratch_path(spark, "airport-delay-stream")
     query = flight_stream.start_airport_delay_stream(
         spark, _flight_source(tables_dir), report, report + "-checkpoint")
@@ -258,7 +254,6 @@ def streaming_airport_delay_report(spark: SparkSession, tables_dir: str) -> Data
 def streaming_late_airline_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the late airline stream over the flight batches until caught up;
     return the stored report."""
-    from storepulse.streaming import flight_stream
     report = scratch_path(spark, "late-airline-stream")
     query = flight_stream.start_late_airline_stream(
         spark, _flight_source(tables_dir), report, report + "-checkpoint")
