@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.operators import catalogue, flights, lines, pricing, reviews, sentiment, summaries
+from storepulse.operators import catalogue, flights, landing, lines, pricing, reviews, sentiment, summaries
 from storepulse.operators import text_reports
 from storepulse.plans import jobs, upserts
 from storepulse.session import scratch_path
@@ -259,3 +259,15 @@ def streaming_late_airline_report(spark: SparkSession, tables_dir: str) -> DataF
         spark, _flight_source(tables_dir), report, report + "-checkpoint")
     query.awaitTermination()
     return flight_stream.current_report(spark, report)
+
+
+# Watching the landing feed.
+
+def late_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files landing two or more days after their export date."""
+    return landing.late_landed_files(_landed_lines(spark, tables_dir))
+
+
+def rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected export lines per landing day and reason."""
+    return landing.rejects_by_reason(_landed_lines(spark, tables_dir))

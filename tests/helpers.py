@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+import datetime
 from decimal import Decimal
 
 import duckdb
@@ -11,6 +12,8 @@ TABLES = ("store_apps", "app_reviews", "export_lines", "flight_stats")
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, Decimal):
         return v.normalize() if v != 0 else Decimal(0)
     if hasattr(v, "item"):
