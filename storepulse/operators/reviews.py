@@ -17,7 +17,8 @@ from storepulse.schemas import POLARITY_SUM_TYPE, REVIEW_COLUMNS
 VALID_BY_CHOICES = ("polarity", "label")
 
 
-def _validity(valid_by: str) -> Column:
+def review_is_valid(valid_by: str = "polarity") -> Column:
+    """Validity of a review row holding ``polarity`` (parsed) and ``sentiment``."""
     if valid_by not in VALID_BY_CHOICES:
         raise ValueError(f"valid_by must be one of {VALID_BY_CHOICES}")
     valid = F.col("polarity").isNotNull()
@@ -40,7 +41,7 @@ def valid_reviews(reviews: DataFrame, valid_by: str = "polarity") -> DataFrame:
     """Valid reviews, the 5 columns unchanged, plus their ``polarity``."""
     df = reviews.select(*REVIEW_COLUMNS).withColumn(
         "polarity", parse_polarity("sentiment_polarity"))
-    return df.filter(_validity(valid_by))
+    return df.filter(review_is_valid(valid_by))
 
 
 def review_totals(reviews: DataFrame, valid_by: str = "polarity", trim: bool = True) -> DataFrame:
@@ -53,7 +54,7 @@ def review_totals(reviews: DataFrame, valid_by: str = "polarity", trim: bool = T
     app = trim_control("app") if trim else F.col("app")
     df = reviews.select(app.alias("app"), "sentiment",
                         parse_polarity("sentiment_polarity").alias("polarity"))
-    return df.filter(_validity(valid_by)).groupBy("app").agg(
+    return df.filter(review_is_valid(valid_by)).groupBy("app").agg(
         F.count(F.lit(1)).alias("valid_reviews"),
         F.sum("polarity").cast(POLARITY_SUM_TYPE).alias("polarity_sum"))
 

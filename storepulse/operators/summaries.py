@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from storepulse.operators.catalogue import category_per_app
 from storepulse.operators.pricing import finish_pricing, pricing_measures
-from storepulse.operators.reviews import _validity, with_mean_polarity
+from storepulse.operators.reviews import review_is_valid, with_mean_polarity
 from storepulse.functions import parse_polarity, parse_price
 from storepulse.schemas import POLARITY_SUM_TYPE, PRICE_SUM_TYPE
 
@@ -39,7 +39,7 @@ def review_summary_by_file(review_lines: DataFrame, valid_by: str = "polarity")
     """(file_name, app, valid_reviews, polarity_sum) per file and trimmed app
     among its review lines; 0 and 0 when none is valid."""
     df = review_lines.withColumn("polarity", parse_polarity("sentiment_polarity"))
-    valid = _validity(valid_by)
+    valid = review_is_valid(valid_by)
     return df.groupBy("file_name", "app").agg(
         F.count_if(valid).alias("valid_reviews"),
         F.coalesce(F.sum(F.when(valid, F.col("polarity"))),

@@ -20,6 +20,9 @@ REVIEW_COLUMNS = (
 APP_DDL = ", ".join(f"{c} STRING" for c in APP_COLUMNS)
 REVIEW_DDL = ", ".join(f"{c} STRING" for c in REVIEW_COLUMNS)
 
+# Positional fields f0..f12, wide enough for either kind of line.
+POSITIONAL_DDL = ", ".join(f"f{i} STRING" for i in range(len(APP_COLUMNS)))
+
 APP_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in APP_COLUMNS])
 REVIEW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in REVIEW_COLUMNS])
 
