@@ -30,10 +30,19 @@ def parse_price(price: Column | str) -> Column:
     return cleaned.try_cast(PRICE_TYPE)
 
 
+# First characters a decimal number can start with.
+_NUMBER_STARTS = tuple("0123456789+-.")
+
+
 def parse_polarity(polarity: Column | str) -> Column:
     """Polarity text to ``decimal(21,20)``, or NULL when it is not a number
-    below 10 in magnitude (``nan``, ``NaN``, ``-``, NULL)."""
-    return trim_control(_col(polarity)).try_cast(POLARITY_TYPE)
+    below 10 in magnitude (``nan``, ``NaN``, ``-``, NULL).
+
+    About a third of reviews carry ``nan``; text that cannot start a number
+    is turned away before the cast, whose failure path is far slower.
+    """
+    text = trim_control(_col(polarity))
+    return F.when(F.substring(text, 1, 1).isin(*_NUMBER_STARTS), text.try_cast(POLARITY_TYPE))
 
 
 # Type in which a total and its rounding bounds are compared: Spark would
