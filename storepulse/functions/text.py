@@ -8,9 +8,10 @@ from pyspark.sql import Column, functions as F
 # A no-break space (U+00A0) is not among them and stays.
 CONTROL_CHARS = "".join(chr(code) for code in range(0x21))
 
-# A double-quoted part (quotes pair from the left) or any character but a comma.
-# Deleting every match leaves exactly the commas that separate fields.
-_NOT_A_SEPARATOR = '"[^"]*"|[^,]'
+# A double-quoted part, quotes pairing from the left. Deleting every match
+# leaves the commas that separate fields (an unpaired quote stays, and the
+# commas after it count).
+_QUOTED_PART = '"[^"]*"'
 
 
 def _col(c: Column | str) -> Column:
@@ -22,12 +23,19 @@ def trim_control(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(CONTROL_CHARS))
 
 
+def _commas(c: Column) -> Column:
+    return F.length(c) - F.length(F.replace(c, F.lit(","), F.lit("")))
+
+
 def csv_field_count(c: Column | str) -> Column:
     """Number of comma-separated fields, counting commas outside quoted parts.
 
     A blank line has one field. An unpaired quote does not open a quoted part.
+    Lines without a quote (about half) skip the regular expression.
     """
-    return F.length(F.regexp_replace(_col(c), _NOT_A_SEPARATOR, "")) + F.lit(1)
+    c = _col(c)
+    unquoted = F.regexp_replace(c, _QUOTED_PART, "")
+    return F.when(~c.contains('"'), _commas(c)).otherwise(_commas(unquoted)) + F.lit(1)
 
 
 # Standard CSV: fields in double quotes, an inner quote doubled. Empty fields
