@@ -95,8 +95,10 @@ def nearest_double(numerator: Column | str, denominator: Column | str) -> Column
 
     Spark's decimal division keeps a bounded number of digits, and dividing
     two doubles rounds three times, so either can land one ulp off. The exact
-    rational is rounded once in Python. Use it only on aggregated rows, where
-    the row count is that of the report, not of the input.
+    rational is rounded once in Python. The numerator may have up to 8
+    decimal places (delay-minute sums), the denominator none (counts). Use it
+    only on aggregated rows, where the row count is that of the report, not
+    of the input.
     """
     return _nearest_double_udf(
         _col(numerator).cast(T.DecimalType(38, 8)),
