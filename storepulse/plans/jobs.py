@@ -156,6 +156,15 @@ def stage_export_lines(spark: SparkSession, input_dir: str, output_dir: str,
     return staged_counts(spark, root)
 
 
+def read_staged(spark: SparkSession, staged_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The staged (apps, reviews) tables in the catalogue and review column
+    layouts, keys already trimmed: inputs for the report operators (pass
+    ``trim=False``) that read only the columns each report needs."""
+    root = staged_dir.rstrip("/")
+    return (spark.read.parquet(f"{root}/apps").select(*APP_COLUMNS),
+            spark.read.parquet(f"{root}/reviews").select(*REVIEW_COLUMNS))
+
+
 def staged_counts(spark: SparkSession, root: str) -> DataFrame:
     """(written_table, row_count) of the staged tables under ``root``."""
     parts = [spark.read.parquet(f"{root}/{name}").groupBy().count()

@@ -8,7 +8,9 @@ header, a shifted line, an empty last field and label/polarity conflicts.
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from storepulse.operators import pricing, sentiment, text_reports
 from storepulse.plans import jobs
 
 APP_HEADER = ("App,Category,Rating,Reviews,Size,Installs,Type,Price,Content Rating,Genres,"
@@ -183,3 +185,15 @@ def test_read_export_lines_keeps_blank_lines(spark, tmp_path):
     got = sorted(tuple(r) for r in jobs.read_export_lines(spark, folder).collect())
     assert got == [("b.csv", "d"), ("sub dir/é+1%20 x.csv", "e"),
                    ("x/a.csv", ""), ("x/a.csv", "a"), ("x/a.csv", "c")]
+
+
+def test_reports_over_staged_tables_equal_folder_jobs(spark, edge_folder, tmp_path):
+    staged = str(tmp_path / "staged")
+    jobs.stage_export_lines(spark, edge_folder, staged)
+    apps, reviews = jobs.read_staged(spark, staged)
+    report = sentiment.app_sentiment_report(apps, reviews, trim=False)
+    text = text_reports.app_sentiment_text(report).select(F.concat_ws("\t", "key", "value").alias("line"))
+    assert sorted(r.line for r in text.collect()) == SENTIMENT_DEFAULT
+    prices = pricing.category_price_report(apps, trim=False)
+    assert {r.category: (r.free_apps, r.paid_apps) for r in prices.collect()} == {
+        "BEAUTY": (2, 0), "GAME": (2, 1), "TOOLS": (4, 2)}
