@@ -1,7 +1,7 @@
 """Readers for tables and export folders, and the text report sink."""
 
 from storepulse.sources.export_folder import number_lines, read_export_folder
-from storepulse.sources.reports import read_report_lines, write_report
+from storepulse.sources.reports import read_report_lines, replace_report, write_report
 from storepulse.sources.tables import distinct_lines, read_table
 
 __all__ = [
@@ -10,5 +10,6 @@ __all__ = [
     "read_export_folder",
     "read_report_lines",
     "read_table",
+    "replace_report",
     "write_report",
 ]
