@@ -28,6 +28,7 @@ from storepulse.operators import pricing, sentiment, text_reports
 from storepulse.schemas import APP_COLUMNS, APP_WIDTH, FLIGHT_SCHEMA, HEADERS, REVIEW_COLUMNS, REVIEW_WIDTH
 from storepulse.sources import read_export_folder, read_report_lines, write_report
 from storepulse.sources.export_folder import number_selected_lines
+from storepulse.sources.paths import path_exists
 from storepulse.sources.reports import check_output_path
 
 
@@ -59,9 +60,12 @@ def _rejects_path(output_dir: str, rejects_dir: str | None) -> str:
 def _prepare(spark: SparkSession, input_dir: str, output_dir: str, rejects_dir: str | None,
              replace: bool):
     rejects = _rejects_path(output_dir, rejects_dir)
-    if replace:
-        check_output_path(spark, output_dir, [input_dir])
-        check_output_path(spark, rejects, [input_dir])
+    for path in (output_dir, rejects):
+        if replace:
+            check_output_path(spark, path, [input_dir])
+        elif path_exists(spark, path):
+            # Checked before anything is written, so a refused job writes nothing.
+            raise FileExistsError(f"output path {path!r} already exists")
     return read_export_folder(spark, input_dir), rejects
 
 

@@ -111,8 +111,13 @@ def test_sentiment_job_options(spark, edge_folder, tmp_path):
 def test_existing_output_fails_and_replace_reruns(spark, edge_folder, tmp_path):
     out = str(tmp_path / "again")
     first = _lines(jobs.category_price_job(spark, edge_folder, out))
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         jobs.category_price_job(spark, edge_folder, out)
+    fresh = str(tmp_path / "fresh")
+    os.makedirs(fresh + "_rejects")
+    with pytest.raises(FileExistsError):
+        jobs.category_price_job(spark, edge_folder, fresh)
+    assert not os.path.exists(fresh)
     again = _lines(jobs.category_price_job(spark, edge_folder, out, replace=True))
     assert sorted(again) == sorted(first)
     assert _written(out) == sorted(first)
