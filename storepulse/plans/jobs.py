@@ -151,6 +151,8 @@ def stage_export_lines(spark: SparkSession, input_dir: str, output_dir: str,
     root = output_dir.rstrip("/")
     if replace:
         check_output_path(spark, root, [input_dir])
+    elif path_exists(spark, root):
+        raise FileExistsError(f"output path {root!r} already exists")
     mode = "overwrite" if replace else "errorifexists"
     lines = read_export_folder(spark, input_dir)
     keyed = lines.select("file_name", "value")
