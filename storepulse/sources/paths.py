@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """``path`` made absolute with its file system's scheme, no trailing slash."""
+def hadoop_path(spark: SparkSession, path: str):
+    """(Hadoop ``Path``, its ``FileSystem``) for ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute with its file system's scheme, no trailing slash."""
+    hpath, fs = hadoop_path(spark, path)
     return fs.makeQualified(hpath).toString().rstrip("/")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    hpath, fs = hadoop_path(spark, path)
+    return bool(fs.exists(hpath))

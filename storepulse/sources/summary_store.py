@@ -13,11 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+from storepulse.sources.paths import hadoop_path
 
 
 def _version_dir(store_dir: str, version: int) -> str:
@@ -26,7 +22,7 @@ def _version_dir(store_dir: str, version: int) -> str:
 
 def latest_version(spark: SparkSession, store_dir: str) -> int | None:
     """Highest complete version number, or None for an empty store."""
-    hpath, fs = _fs(spark, store_dir)
+    hpath, fs = hadoop_path(spark, store_dir)
     if not fs.exists(hpath):
         return None
     jvm = spark.sparkContext._jvm
@@ -101,7 +97,7 @@ def merge_into(spark: SparkSession, store_dir: str, batch_summary: DataFrame, ne
 def drop_version(spark: SparkSession, store_dir: str, version: int) -> None:
     """Delete one version directory. Callers pass only versions they wrote
     themselves in the same run."""
-    hpath, fs = _fs(spark, _version_dir(store_dir, version))
+    hpath, fs = hadoop_path(spark, _version_dir(store_dir, version))
     if fs.exists(hpath):
         fs.delete(hpath, True)
 
