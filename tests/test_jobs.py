@@ -169,10 +169,12 @@ def test_reject_line_numbers_across_splits(spark, tmp_path):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     try:
-        from storepulse.sources import read_export_folder
+        from storepulse.sources import number_lines, read_export_folder
         assert read_export_folder(spark, folder).rdd.getNumPartitions() > 5
         got = sorted((r.file_name, r.line_no, r.reason) for r in
                      jobs.rejected_lines(read_export_folder(spark, folder)).collect())
+        every = number_lines(read_export_folder(spark, folder)).select("file_name", "line_no", "value")
+        numbered = {(r.file_name, r.line_no): r.value for r in every.collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = sorted([("one.csv", i, "blank" if lines[i - 1] == "" else "width")
@@ -180,6 +182,8 @@ def test_reject_line_numbers_across_splits(spark, tmp_path):
                   + [("two.csv", i, "blank" if lines[i - 1] == "" else "width")
                      for i in range(1, 501) if lines[i - 1] in ("", "bad,line")])
     assert got == want
+    assert numbered == {**{("one.csv", i): v for i, v in enumerate(lines, 1)},
+                        **{("two.csv", i): v for i, v in enumerate(lines[:500], 1)}}
 
 
 def test_read_export_lines_keeps_blank_lines(spark, tmp_path):
