@@ -206,3 +206,14 @@ def test_reports_over_staged_tables_equal_folder_jobs(spark, edge_folder, tmp_pa
     prices = pricing.category_price_report(apps, trim=False)
     assert {r.category: (r.free_apps, r.paid_apps) for r in prices.collect()} == {
         "BEAUTY": (2, 0), "GAME": (2, 1), "TOOLS": (4, 2)}
+
+
+def test_reject_numbers_with_small_chunks(spark, tmp_path):
+    from storepulse.sources import read_export_folder
+    from storepulse.sources.export_folder import number_selected_lines
+    folder = str(tmp_path / "chunks")
+    lines = [("" if i % 7 == 0 else f"x{i}") for i in range(1, 1001)]
+    _write(os.path.join(folder, "f.csv"), lines)
+    got = number_selected_lines(read_export_folder(spark, folder), F.col("value") == "",
+                                {"value": F.col("value")}, chunk_lines=10)
+    assert sorted(r.line_no for r in got.collect()) == [i for i in range(1, 1001) if i % 7 == 0]
