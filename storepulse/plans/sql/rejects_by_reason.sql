@@ -1,5 +1,5 @@
 -- Rejected non-header lines per UTC landing day and reason.
-WITH lines AS (SELECT DISTINCT file_name, line_no, value, arrived_at FROM export_lines)
+WITH lines AS (SELECT file_name, line_no, value, min(arrived_at) AS arrived_at FROM export_lines GROUP BY ALL)
 SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS landing_day,
        CASE WHEN regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') = '' THEN 'blank' ELSE 'width' END AS reason,
        count(*) AS rejected_lines

@@ -14,7 +14,7 @@ from storepulse.operators import catalogue, flights, landing, lines, pricing, re
 from storepulse.operators import text_reports
 from storepulse.plans import jobs, upserts
 from storepulse.session import scratch_path
-from storepulse.sources import distinct_lines, read_table
+from storepulse.sources import distinct_lines, first_landed_lines, read_table
 from storepulse.streaming import flight_stream
 
 
@@ -208,8 +208,7 @@ def late_airline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _landed_lines(spark, d):
-    lines = read_table(spark, d, "export_lines")
-    return distinct_lines(lines.select("file_name", "line_no", "value", "arrived_at"))
+    return first_landed_lines(read_table(spark, d, "export_lines"))
 
 
 def _upsert_by_day(spark, tables_dir, upsert, read):

@@ -2,10 +2,11 @@
 
 from storepulse.sources.export_folder import number_lines, read_export_folder
 from storepulse.sources.reports import read_report_lines, replace_report, write_report
-from storepulse.sources.tables import distinct_lines, read_table
+from storepulse.sources.tables import distinct_lines, first_landed_lines, read_table
 
 __all__ = [
     "distinct_lines",
+    "first_landed_lines",
     "number_lines",
     "read_export_folder",
     "read_report_lines",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storepulse.schemas import APP_SCHEMA, EXPORT_LINE_SCHEMA, FLIGHT_SCHEMA, REVIEW_SCHEMA
 
@@ -34,3 +34,10 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     than the sort-based plan ``dropDuplicates`` needs to keep a string.
     """
     return lines.distinct()
+
+
+def first_landed_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, value, arrived_at), one row per line, with the
+    line's first arrival: a file landing again adds nothing, whenever it
+    lands. ``min`` of a timestamp keeps this a hash aggregate."""
+    return lines.groupBy("file_name", "line_no", "value").agg(F.min("arrived_at").alias("arrived_at"))

@@ -7,14 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse.plans import tables, upserts
-from storepulse.sources import distinct_lines, read_table, summary_store
+from storepulse.sources import first_landed_lines, read_table, summary_store
 from storepulse.streaming import export_stream, flight_stream
 from tests.helpers import rows_of
 
 
 def _landed(spark, d):
-    return distinct_lines(read_table(spark, d, "export_lines").select(
-        "file_name", "line_no", "value", "arrived_at"))
+    return first_landed_lines(read_table(spark, d, "export_lines"))
 
 
 def test_upsert_day_by_day_equals_merge_and_skips_repeats(spark, data_root, tmp_path):
@@ -32,6 +31,17 @@ def test_upsert_day_by_day_equals_merge_and_skips_repeats(spark, data_root, tmp_
     assert rows_of(got) == rows_of(tables.merge_category_summaries(spark, d))
 
 
+def test_a_copy_landing_later_adds_nothing(spark, data_root, tmp_path):
+    d = f"{data_root}/sf0.001"
+    raw = read_table(spark, d, "export_lines")
+    # The same lines landing again 40 days later, as a re-sent file would.
+    again = raw.withColumn("arrived_at", F.col("arrived_at") + F.expr("INTERVAL 40 DAYS"))
+    lines = first_landed_lines(raw.unionByName(again))
+    store = str(tmp_path / "cat")
+    upserts.upsert_category_days(spark, lines, store, upserts.landed_days(lines))
+    assert rows_of(upserts.read_category_summary(spark, store)) == rows_of(tables.merge_category_summaries(spark, d))
+
+
 def test_review_upsert_in_two_batches_equals_merge(spark, data_root, tmp_path):
     d = f"{data_root}/odd"
     lines = _landed(spark, d)
