@@ -217,3 +217,14 @@ def test_reject_numbers_with_small_chunks(spark, tmp_path):
     got = number_selected_lines(read_export_folder(spark, folder), F.col("value") == "",
                                 {"value": F.col("value")}, chunk_lines=10)
     assert sorted(r.line_no for r in got.collect()) == [i for i in range(1, 1001) if i % 7 == 0]
+
+
+def test_empty_folder_gives_empty_reports(spark, tmp_path):
+    folder = str(tmp_path / "empty")
+    os.makedirs(folder)
+    assert jobs.category_price_job(spark, folder, str(tmp_path / "c")).count() == 0
+    assert jobs.sentiment_job(spark, folder, str(tmp_path / "s")).count() == 0
+    assert _written(str(tmp_path / "c")) == []
+    staged = {r.written_table: r.row_count for r in
+              jobs.stage_export_lines(spark, folder, str(tmp_path / "staged")).collect()}
+    assert staged == {"apps": 0, "reviews": 0, "rejects": 0}
