@@ -16,13 +16,17 @@ from storepulse.functions import parse_polarity, parse_price
 from storepulse.schemas import POLARITY_SUM_TYPE, PRICE_SUM_TYPE
 
 
+def priced_app_lines(app_lines: DataFrame) -> DataFrame:
+    """Parsed, trimmed app lines plus ``is_paid`` and ``price_amount``."""
+    is_paid = F.coalesce(F.col("type") == F.lit("Paid"), F.lit(False))
+    return app_lines.withColumn("is_paid", is_paid).withColumn(
+        "price_amount", F.when(F.col("is_paid"), parse_price("price")))
+
+
 def category_summary_by_file(app_lines: DataFrame) -> DataFrame:
     """(file_name, category, free_apps, paid_apps, priced_apps, price_sum)
     from parsed, trimmed app lines."""
-    is_paid = F.coalesce(F.col("type") == F.lit("Paid"), F.lit(False))
-    typed = app_lines.withColumn("is_paid", is_paid).withColumn(
-        "price_amount", F.when(F.col("is_paid"), parse_price("price")))
-    return typed.groupBy("file_name", "category").agg(*pricing_measures())
+    return priced_app_lines(app_lines).groupBy("file_name", "category").agg(*pricing_measures())
 
 
 def merge_category_summaries(summaries: DataFrame, keys=("category",)) -> DataFrame:

@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storepulse.operators import lines as line_ops
-from storepulse.operators.pricing import finish_pricing
+from storepulse.operators.pricing import finish_pricing, pricing_measures
 from storepulse.operators.reviews import with_mean_polarity
-from storepulse.operators.summaries import category_summary_by_file, review_summary_by_file
+from storepulse.operators.summaries import priced_app_lines, review_summary_by_file
 from storepulse.schemas import POLARITY_SUM_TYPE, PRICE_SUM_TYPE
 from storepulse.sources import summary_store
 
@@ -38,11 +38,12 @@ def landed_days(lines: DataFrame) -> list[str]:
 
 def category_state(lines: DataFrame) -> DataFrame:
     """Mergeable pricing state per category of a batch of lines."""
-    by_file = category_summary_by_file(line_ops.ingest_app_lines(lines.select("file_name", "value")))
-    return merge_category_state(by_file.drop("file_name"))
+    app_lines = line_ops.ingest_app_lines(lines.select("file_name", "value"))
+    return priced_app_lines(app_lines).groupBy("category").agg(*pricing_measures())
 
 
 def merge_category_state(states: DataFrame) -> DataFrame:
+    """Sum pricing states by category."""
     return states.groupBy("category").agg(
         F.sum("free_apps").alias("free_apps"), F.sum("paid_apps").alias("paid_apps"),
         F.sum("priced_apps").alias("priced_apps"),
@@ -74,6 +75,7 @@ def review_state(lines: DataFrame, content_rating: str = "Everyone") -> DataFram
 
 
 def merge_review_state(states: DataFrame) -> DataFrame:
+    """Sum per-app states; keep the least category seen."""
     return states.groupBy("app").agg(
         F.min("category").alias("category"),
         F.sum("review_groups").alias("review_groups"),
