@@ -23,16 +23,19 @@ from storepulse.plans.jobs import rejected_lines
 from storepulse.sources import summary_store
 from storepulse.sources.export_folder import relative_file_name
 
-# Files older than this, relative to the newest file seen, would be ignored
-# by the file source; late exports must still count, so the window is wide.
+# The file source remembers files it has read for this long (by modification
+# time, relative to the newest file), so a file landing again within it is
+# not read twice; it also skips older files on a first run. Late exports
+# land as new files and are read whatever their export date.
 MAX_FILE_AGE = "3650d"
 
 
 def export_line_stream(spark: SparkSession, landing_dir: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """Streaming (file_name, value, block_start) of files under ``landing_dir``."""
     reader = (spark.readStream.option("recursiveFileLookup", "true")
-              .option("maxFileAge", MAX_FILE_AGE))
+              .option("maxFileAge", max_file_age))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(landing_dir).select(
@@ -44,12 +47,18 @@ def _with_row_ids(batch: DataFrame) -> DataFrame:
     return batch.withColumn("row_id", F.monotonically_increasing_id())
 
 
+# Trigger interval of a continuously running stream.
+TRIGGER_INTERVAL = "30 seconds"
+
+
 def _start(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool,
-           name: str | None) -> StreamingQuery:
+           name: str | None, interval: str = TRIGGER_INTERVAL) -> StreamingQuery:
+    """Start ``handler`` per micro-batch: once over what has landed
+    (``available_now``) or every ``interval``."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
     if name:
         writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 

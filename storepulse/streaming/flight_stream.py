@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.operators import flights as flight_ops
 from storepulse.sources import summary_store
+from storepulse.streaming.export_stream import TRIGGER_INTERVAL
 from storepulse.schemas import FLIGHT_SCHEMA
 
 
@@ -42,7 +43,7 @@ def _start(sums: DataFrame, finish, report_dir: str, checkpoint_dir: str,
               .option("checkpointLocation", checkpoint_dir))
     if name:
         writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=TRIGGER_INTERVAL)
     return writer.start()
 
 
