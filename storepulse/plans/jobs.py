@@ -35,7 +35,7 @@ from storepulse.sources.reports import check_output_path
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """(file_name, value): every line of every file under ``folder``, file
     names relative to it. Blank lines are rows."""
-    return read_export_folder(spark, folder).select("file_name", "value")
+    return read_export_folder(spark, folder, positions=False)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def _rejects_path(output_dir: str, rejects_dir: str | None) -> str:
     return rejects_dir or f"{output_dir.rstrip('/')}_rejects"
 
 
-def _prepare(spark: SparkSession, input_dir: str, output_dir: str, rejects_dir: str | None,
+def _check_outputs(spark: SparkSession, input_dir: str, output_dir: str, rejects_dir: str | None,
              replace: bool):
     rejects = _rejects_path(output_dir, rejects_dir)
     for path in (output_dir, rejects):
@@ -66,7 +66,7 @@ def _prepare(spark: SparkSession, input_dir: str, output_dir: str, rejects_dir:
         elif path_exists(spark, path):
             # Checked before anything is written, so a refused job writes nothing.
             raise FileExistsError(f"output path {path!r} already exists")
-    return read_export_folder(spark, input_dir), rejects
+    return rejects
 
 
 def app_lines_of(lines: DataFrame) -> DataFrame:
@@ -84,11 +84,12 @@ def category_price_job(spark: SparkSession, input_dir: str, output_dir: str,
                        replace: bool = False) -> DataFrame:
     """Category price report of the app lines under ``input_dir``, written as
     text at ``output_dir``. Parsed fields are already trimmed."""
-    lines, rejects = _prepare(spark, input_dir, output_dir, rejects_dir, replace)
+    rejects = _check_outputs(spark, input_dir, output_dir, rejects_dir, replace)
+    lines = read_export_folder(spark, input_dir, positions=False)
     report = pricing.category_price_report(app_lines_of(lines), unknown_type=unknown_type, trim=False)
     write_report(text_reports.category_price_text(report), output_dir, replace=replace,
                  input_paths=[input_dir])
-    write_rejects(lines, rejects, replace=replace)
+    write_rejects(read_export_folder(spark, input_dir), rejects, replace=replace)
     return read_report_lines(spark, output_dir)
 
 
@@ -102,13 +103,14 @@ def sentiment_job(spark: SparkSession, input_dir: str, output_dir: str,
 
     Each line becomes at most one additive contribution row, so the folder
     is scanned once for the report and grouped once by app; no join."""
-    lines, rejects = _prepare(spark, input_dir, output_dir, rejects_dir, replace)
+    rejects = _check_outputs(spark, input_dir, output_dir, rejects_dir, replace)
+    lines = read_export_folder(spark, input_dir, positions=False)
     contributions = sentiment.line_contributions(lines.select("value"), content_rating, valid_by)
     report = sentiment.sentiment_report_from_contributions(
         contributions, min_reviews=min_reviews, min_polarity=min_polarity, threshold_on=threshold_on)
     write_report(text_reports.app_sentiment_text(report), output_dir, replace=replace,
                  input_paths=[input_dir])
-    write_rejects(lines, rejects, replace=replace)
+    write_rejects(read_export_folder(spark, input_dir), rejects, replace=replace)
     return read_report_lines(spark, output_dir)
 
 
@@ -154,11 +156,10 @@ def stage_export_lines(spark: SparkSession, input_dir: str, output_dir: str,
     elif path_exists(spark, root):
         raise FileExistsError(f"output path {root!r} already exists")
     mode = "overwrite" if replace else "errorifexists"
-    lines = read_export_folder(spark, input_dir)
-    keyed = lines.select("file_name", "value")
+    keyed = read_export_folder(spark, input_dir, positions=False)
     line_ops.ingest_app_lines(keyed).write.mode(mode).parquet(f"{root}/apps")
     line_ops.ingest_review_lines(keyed).write.mode(mode).parquet(f"{root}/reviews")
-    rejected_lines(lines).write.mode(mode).parquet(f"{root}/rejects")
+    rejected_lines(read_export_folder(spark, input_dir)).write.mode(mode).parquet(f"{root}/rejects")
     return staged_counts(spark, root)
 
 
