@@ -16,6 +16,14 @@ def trim_columns(df: DataFrame, columns) -> DataFrame:
     return df.withColumns({c: trim_control(c) for c in columns})
 
 
+def with_pricing(listings: DataFrame) -> DataFrame:
+    """Add ``is_paid`` (type exactly ``Paid``; never NULL) and
+    ``price_amount`` (the parsed price of a paid listing, else NULL)."""
+    is_paid = F.coalesce(F.col("type") == F.lit("Paid"), F.lit(False))
+    return listings.withColumn("is_paid", is_paid).withColumn(
+        "price_amount", F.when(F.col("is_paid"), parse_price("price")))
+
+
 def typed_apps(apps: DataFrame, trim: bool = True) -> DataFrame:
     """All 13 catalogue columns plus ``is_paid`` and ``price_amount``.
 
@@ -28,9 +36,7 @@ def typed_apps(apps: DataFrame, trim: bool = True) -> DataFrame:
     df = apps.select(*APP_COLUMNS)
     if trim:
         df = trim_columns(df, TRIMMED_APP_COLUMNS)
-    is_paid = F.coalesce(F.col("type") == F.lit("Paid"), F.lit(False))
-    return df.withColumn("is_paid", is_paid).withColumn(
-        "price_amount", F.when(F.col("is_paid"), parse_price("price")))
+    return with_pricing(df)
 
 
 def everyone_apps(apps: DataFrame, content_rating: str = "Everyone") -> DataFrame:

@@ -9,18 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from storepulse.operators.catalogue import category_per_app
+from storepulse.operators.catalogue import category_per_app, with_pricing
 from storepulse.operators.pricing import finish_pricing, pricing_measures
 from storepulse.operators.reviews import review_is_valid, with_mean_polarity
-from storepulse.functions import parse_polarity, parse_price
+from storepulse.functions import parse_polarity
 from storepulse.schemas import POLARITY_SUM_TYPE, PRICE_SUM_TYPE
 
 
 def priced_app_lines(app_lines: DataFrame) -> DataFrame:
     """Parsed, trimmed app lines plus ``is_paid`` and ``price_amount``."""
-    is_paid = F.coalesce(F.col("type") == F.lit("Paid"), F.lit(False))
-    return app_lines.withColumn("is_paid", is_paid).withColumn(
-        "price_amount", F.when(F.col("is_paid"), parse_price("price")))
+    return with_pricing(app_lines)
 
 
 def category_summary_by_file(app_lines: DataFrame) -> DataFrame:
