@@ -14,19 +14,15 @@ from fractions import Fraction
 import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
 
-from storepulse.functions.text import trim_control
+from storepulse.functions.text import as_column, trim_control
 from storepulse.schemas import POLARITY_TYPE, PRICE_TYPE
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def parse_price(price: Column | str) -> Column:
     """Price text to ``decimal(12,2)``: every ``$`` removed, trimmed, rounded
     half away from zero. Signs and exponents are accepted; anything else
     (``1,99``, ``NaN``, NULL) gives NULL."""
-    cleaned = trim_control(F.replace(_col(price), F.lit("$"), F.lit("")))
+    cleaned = trim_control(F.replace(as_column(price), F.lit("$"), F.lit("")))
     return cleaned.try_cast(PRICE_TYPE)
 
 
@@ -41,7 +37,7 @@ def parse_polarity(polarity: Column | str) -> Column:
     About a third of reviews carry ``nan``; text that cannot start a number
     is turned away before the cast, whose failure path is far slower.
     """
-    text = trim_control(_col(polarity))
+    text = trim_control(as_column(polarity))
     return F.when(F.substring(text, 1, 1).isin(*_NUMBER_STARTS), text.try_cast(POLARITY_TYPE))
 
 
@@ -61,7 +57,7 @@ def rounded_mean(total: Column | str, count: Column | str, scale: int = 2) -> Co
     at most 20 places and 18 integer digits. NULL when the count is zero or
     NULL.
     """
-    total, count = _col(total), _col(count)
+    total, count = as_column(total), as_column(count)
     quotient = F.try_divide(total, count)
     candidate = F.round(quotient, scale)
     half = F.lit(Decimal(5).scaleb(-(scale + 1)))
@@ -101,6 +97,6 @@ def nearest_double(numerator: Column | str, denominator: Column | str) -> Column
     of the input.
     """
     return _nearest_double_udf(
-        _col(numerator).cast(T.DecimalType(38, 8)),
-        _col(denominator).cast(T.DecimalType(38, 0)),
+        as_column(numerator).cast(T.DecimalType(38, 8)),
+        as_column(denominator).cast(T.DecimalType(38, 0)),
     )

@@ -14,13 +14,14 @@ CONTROL_CHARS = "".join(chr(code) for code in range(0x21))
 _QUOTED_PART = '"[^"]*"'
 
 
-def _col(c: Column | str) -> Column:
+def as_column(c: Column | str) -> Column:
+    """A column name or a Column, as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
 def trim_control(c: Column | str) -> Column:
     """Strip leading and trailing U+0000..U+0020; NULL stays NULL."""
-    return F.btrim(_col(c), F.lit(CONTROL_CHARS))
+    return F.btrim(as_column(c), F.lit(CONTROL_CHARS))
 
 
 def _commas(c: Column) -> Column:
@@ -33,7 +34,7 @@ def csv_field_count(c: Column | str) -> Column:
     A blank line has one field. An unpaired quote does not open a quoted part.
     Lines without a quote (about half) skip the regular expression.
     """
-    c = _col(c)
+    c = as_column(c)
     unquoted = F.regexp_replace(c, _QUOTED_PART, "")
     return F.when(~c.contains('"'), _commas(c)).otherwise(_commas(unquoted)) + F.lit(1)
 
@@ -52,4 +53,4 @@ CSV_OPTIONS = {
 
 def parse_csv_fields(c: Column | str, ddl: str) -> Column:
     """Parse one CSV line into a struct of string fields named by ``ddl``."""
-    return F.from_csv(_col(c), ddl, CSV_OPTIONS)
+    return F.from_csv(as_column(c), ddl, CSV_OPTIONS)
