@@ -1,8 +1,9 @@
 """Watching the landing feed: late files and rejected lines per day.
 
-Both are per-file or per-line projections followed by one small
-aggregation, computed from the landed-lines table (file_name, line_no,
-value, arrived_at) after copies are removed.
+Late files and rejects are per-file or per-line projections followed by one
+small aggregation over the landed-lines table (file_name, line_no, value,
+arrived_at) after copies are removed; repeated landings are counted from
+the copies themselves.
 """
 
 from __future__ import annotations
@@ -37,3 +38,14 @@ def rejects_by_reason(lines: DataFrame) -> DataFrame:
     rejected = reject_malformed_lines(lines)
     return rejected.groupBy(_utc_date(F.col("arrived_at")).alias("landing_day"), "reason").agg(
         F.count(F.lit(1)).alias("rejected_lines"))
+
+
+def duplicate_landings(lines: DataFrame) -> DataFrame:
+    """(file_name, landings, lines) for files that landed more than once:
+    ``landings`` is how often its most repeated line appears, ``lines`` its
+    distinct line count. Counting per (file, line) is a hash aggregate,
+    partial in every task, so a large file never sits in one group."""
+    per_line = lines.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("copies"))
+    per_file = per_line.groupBy("file_name").agg(
+        F.max("copies").alias("landings"), F.count(F.lit(1)).alias("lines"))
+    return per_file.filter(F.col("landings") > 1)

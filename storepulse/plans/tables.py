@@ -270,3 +270,9 @@ def late_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected export lines per landing day and reason."""
     return landing.rejects_by_reason(_landed_lines(spark, tables_dir))
+
+
+def duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that landed more than once, with their landing count."""
+    lines = read_table(spark, tables_dir, "export_lines").select("file_name", "line_no")
+    return landing.duplicate_landings(lines)
