@@ -189,8 +189,10 @@ def review_summary_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_review_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.merge_review_summaries(review_summary_by_file(spark, tables_dir),
-                                            ingest_app_lines(spark, tables_dir))
+    landed = _lines(spark, tables_dir)
+    return summaries.merge_review_summaries(
+        summaries.review_summary_by_file(lines.ingest_review_lines(landed)),
+        lines.ingest_app_lines(landed))
 
 
 # Jobs that write their results under the session's checkpoint folder.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storepulse.schemas import APP_SCHEMA, EXPORT_LINE_SCHEMA, FLIGHT_SCHEMA, REVIEW_SCHEMA
+from storepulse.session import checkpoint_root
 
 # Declared schemas of the known tables: read with them, never inferred.
 TABLE_SCHEMAS = {
@@ -24,20 +25,58 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+# Files flagged as holding copies that are broadcast at most (8 bytes each).
+BROADCAST_FLAGGED_FILES = 1_000_000
+
+
+def flagged_files(lines: DataFrame) -> DataFrame:
+    """``file_key`` (xxhash64 of file_name) of every file with a repeated
+    (file_name, line_no). Only the 16-byte key of each line is shuffled; a
+    hash shared by two files can only flag an extra file, never miss one."""
+    keys = lines.select(F.xxhash64("file_name").alias("file_key"), "line_no")
+    repeated = keys.groupBy("file_key", "line_no").agg(F.count(F.lit(1)).alias("copies"))
+    return repeated.filter(F.col("copies") > 1).select("file_key").distinct()
+
+
+def without_copies(lines: DataFrame, collapse) -> DataFrame:
+    """Apply ``collapse`` (a deduplicating aggregation) only where copies can be.
+
+    Files with a repeated line are flagged first and the flags, a small
+    table, are checkpointed and counted. Under ``BROADCAST_FLAGGED_FILES``
+    they are broadcast: lines of other files pass through without a shuffle
+    and only flagged files' lines are collapsed. Beyond it, every line is
+    collapsed.
+    """
+    spark = lines.sparkSession
+    checkpoint_root(spark)
+    flags = flagged_files(lines).checkpoint(eager=True)
+    count = flags.count()
+    if count == 0:
+        return lines
+    if count > BROADCAST_FLAGGED_FILES:
+        return collapse(lines)
+    flags = F.broadcast(flags)
+    keyed = lines.withColumn("file_key", F.xxhash64("file_name"))
+    clean = keyed.join(flags, "file_key", "left_anti").drop("file_key")
+    copied = collapse(keyed.join(flags, "file_key", "left_semi").drop("file_key"))
+    return clean.unionByName(copied)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no) of a landed-lines table.
 
     A file that landed twice appears twice with identical rows; it counts
     once. Rows equal in (file_name, line_no) are whole copies, so a
-    ``distinct`` over the selected columns is exact. With every column a
-    grouping key it runs as a hash aggregate, partial in each task, rather
-    than the sort-based plan ``dropDuplicates`` needs to keep a string.
+    ``distinct`` over the selected columns is exact; it runs only on the
+    lines of files that hold copies (see :func:`without_copies`).
     """
-    return lines.distinct()
+    return without_copies(lines, lambda df: df.distinct())
 
 
 def first_landed_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, value, arrived_at), one row per line, with the
     line's first arrival: a file landing again adds nothing, whenever it
-    lands. ``min`` of a timestamp keeps this a hash aggregate."""
-    return lines.groupBy("file_name", "line_no", "value").agg(F.min("arrived_at").alias("arrived_at"))
+    lands. ``min`` of a timestamp keeps the collapse a hash aggregate."""
+    picked = lines.select("file_name", "line_no", "value", "arrived_at")
+    return without_copies(picked, lambda df: df.groupBy("file_name", "line_no", "value").agg(
+        F.min("arrived_at").alias("arrived_at")))
