@@ -55,3 +55,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing path under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/storepulse/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write a small intermediate table once under the checkpoint folder and
+    read it back: the lineage is cut and the table is computed exactly once
+    (a reliable RDD checkpoint would compute it twice)."""
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

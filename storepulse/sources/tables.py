@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storepulse.schemas import APP_SCHEMA, EXPORT_LINE_SCHEMA, FLIGHT_SCHEMA, REVIEW_SCHEMA
-from storepulse.session import checkpoint_root
+from storepulse.session import materialize
 
 # Declared schemas of the known tables: read with them, never inferred.
 TABLE_SCHEMAS = {
@@ -25,7 +25,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-# Files flagged as holding copies that are broadcast at most (8 bytes each).
+# Flagged files handled as a literal key set (8 bytes each, fetched to the
+# driver), and the most handled through a broadcast table.
+INLINE_FLAGGED_FILES = 10_000
 BROADCAST_FLAGGED_FILES = 1_000_000
 
 
@@ -41,19 +43,21 @@ def flagged_files(lines: DataFrame) -> DataFrame:
 def without_copies(lines: DataFrame, collapse) -> DataFrame:
     """Apply ``collapse`` (a deduplicating aggregation) only where copies can be.
 
-    Files with a repeated line are flagged first and the flags, a small
-    table, are checkpointed and counted. Under ``BROADCAST_FLAGGED_FILES``
-    they are broadcast: lines of other files pass through without a shuffle
-    and only flagged files' lines are collapsed. Beyond it, every line is
-    collapsed.
+    Files with a repeated line are flagged first. At most
+    ``INLINE_FLAGGED_FILES`` keys are fetched; if that is all of them they
+    split the lines by a literal key set. Up to ``BROADCAST_FLAGGED_FILES``
+    the flags are written once and broadcast. Either way lines of other
+    files pass through without a shuffle and only flagged files' lines are
+    collapsed. Beyond that bound every line is collapsed.
     """
-    spark = lines.sparkSession
-    checkpoint_root(spark)
-    flags = flagged_files(lines).checkpoint(eager=True)
-    count = flags.count()
-    if count == 0:
+    probe = flagged_files(lines).limit(INLINE_FLAGGED_FILES + 1).collect()
+    if not probe:
         return lines
-    if count > BROADCAST_FLAGGED_FILES:
+    if len(probe) <= INLINE_FLAGGED_FILES:
+        flagged = F.xxhash64("file_name").isin([r["file_key"] for r in probe])
+        return lines.filter(~flagged).unionByName(collapse(lines.filter(flagged)))
+    flags = materialize(flagged_files(lines), "flagged-files")
+    if flags.count() > BROADCAST_FLAGGED_FILES:
         return collapse(lines)
     flags = F.broadcast(flags)
     keyed = lines.withColumn("file_key", F.xxhash64("file_name"))
