@@ -71,7 +71,7 @@ def _counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.nd
 
 def _entry_bits(keys: np.ndarray, level: int, size) -> Iterator[np.ndarray]:
     """The positions, one probe after another, of (key, level) among ``size`` bits."""
-    x = mix(keys.astype(np.uint64) + np.uint64(level) * _STEP)
+    x = mix(keys.astype(np.uint64) + np.uint64(level * int(_STEP) % 2**64))
     step = (x >> np.uint64(32)) | np.uint64(1)
     for _ in range(PROBES):
         yield x % size
