@@ -179,7 +179,9 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
                     if held:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names=names)
 
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD)
+    # The rows are tiny but their work isn't: a fixed number of tasks keeps Spark from merging them.
+    tasks = files.agg(F.sum(F.ceil(F.col("bytes") / split_bytes))).first()[0] or 1
+    return ranges.repartition(int(tasks), "path", "start").mapInArrow(read, RECORD)
 
 
 def archive_round_trip(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
