@@ -39,18 +39,25 @@ def csv_field_count(c: Column | str) -> Column:
     return F.when(~c.contains('"'), _commas(c)).otherwise(_commas(unquoted)) + F.lit(1)
 
 
-# Standard CSV: fields in double quotes, an inner quote doubled. Empty fields
-# become NULL and no white space is stripped.
-CSV_OPTIONS = {
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
+# A field is everything up to the next comma outside quoted parts, which pair
+# as in ``csv_field_count``: every line has as many fields as it counts.
+_FIELD = '((?:"[^"]*"|[^",]+|")*+),'
+
+
+def _unquoted(field: Column) -> Column:
+    """A field without its enclosing quotes, inner quotes undoubled; NULL if empty."""
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    quoted = (F.length(field) > 1) & field.startswith('"') & field.endswith('"')
+    return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
 
 
 def parse_csv_fields(c: Column | str, ddl: str) -> Column:
-    """Parse one CSV line into a struct of string fields named by ``ddl``."""
-    return F.from_csv(as_column(c), ddl, CSV_OPTIONS)
+    """Parse one CSV line into a struct of string fields named by ``ddl``.
+
+    Quotes around a whole field are removed; others stay, as does white space.
+    Empty and missing fields are NULL."""
+    names = [field.split()[0].strip("`") for field in ddl.split(",")]
+    fields = F.transform(F.regexp_extract_all(F.concat(as_column(c), F.lit(",")), F.lit(_FIELD), F.lit(1)), _unquoted)
+    # The lambda splits a line once, however many fields are used.
+    row = F.transform(F.array(fields), lambda f: F.struct(*[F.get(f, F.lit(i)).alias(n) for i, n in enumerate(names)]))
+    return F.get(row, F.lit(0))

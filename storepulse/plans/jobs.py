@@ -146,7 +146,7 @@ def stage_export_lines(spark: SparkSession, input_dir: str, output_dir: str,
 
     ``apps`` holds every app line as the 13 catalogue columns, ``reviews``
     every review line as the 5 review columns (strings, app, category and
-    type trimmed), each with its ``file_name``; ``rejects`` holds every
+    type trimmed); ``rejects`` holds every
     malformed line with file name, line number, line and reason. Header lines
     go nowhere. Returns (written_table, row_count) read back from the tables.
     """
@@ -157,8 +157,8 @@ def stage_export_lines(spark: SparkSession, input_dir: str, output_dir: str,
         raise FileExistsError(f"output path {root!r} already exists")
     mode = "overwrite" if replace else "errorifexists"
     keyed = read_export_folder(spark, input_dir, positions=False)
-    line_ops.ingest_app_lines(keyed).write.mode(mode).parquet(f"{root}/apps")
-    line_ops.ingest_review_lines(keyed).write.mode(mode).parquet(f"{root}/reviews")
+    line_ops.ingest_app_lines(keyed).drop("file_name").write.mode(mode).parquet(f"{root}/apps")
+    line_ops.ingest_review_lines(keyed).drop("file_name").write.mode(mode).parquet(f"{root}/reviews")
     rejected_lines(read_export_folder(spark, input_dir)).write.mode(mode).parquet(f"{root}/rejects")
     return staged_counts(spark, root)
 

@@ -71,7 +71,7 @@ def category_price_report_untrimmed(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def category_price_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return text_reports.category_price_text(category_price_report(spark, tables_dir))
+    return text_reports.sort_report(text_reports.category_price_text(category_price_report(spark, tables_dir)))
 
 
 # Reviews and sentiment.
@@ -131,7 +131,7 @@ def app_sentiment_report_untrimmed(spark: SparkSession, tables_dir: str) -> Data
 
 
 def app_sentiment_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return text_reports.app_sentiment_text(app_sentiment_report(spark, tables_dir))
+    return text_reports.sort_report(text_reports.app_sentiment_text(app_sentiment_report(spark, tables_dir)))
 
 
 # Flights.
@@ -145,11 +145,11 @@ def late_airline_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def airport_delay_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return text_reports.airport_delay_text(airport_delay_report(spark, tables_dir))
+    return text_reports.sort_report(text_reports.airport_delay_text(airport_delay_report(spark, tables_dir)))
 
 
 def late_airline_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return text_reports.late_airline_text(late_airline_report(spark, tables_dir))
+    return text_reports.sort_report(text_reports.late_airline_text(late_airline_report(spark, tables_dir)))
 
 
 # Landed export lines.
@@ -213,12 +213,14 @@ def _landed_lines(spark, d):
     return first_landed_lines(read_table(spark, d, "export_lines"))
 
 
-def _upsert_by_day(spark, tables_dir, upsert, read):
+def _upsert_by_day(spark, tables_dir, upsert, read, empty):
     """Merge the oldest landing day, then every day (the oldest is skipped
     as already merged), then the oldest again (a no-op), into a new store."""
     lines = _landed_lines(spark, tables_dir)
     store = scratch_path(spark, "summary-store")
     days = upserts.landed_days(lines)
+    if not days:
+        return empty(lines)
     upsert(spark, lines, store, days[:1])
     upsert(spark, lines, store, days)
     upsert(spark, lines, store, days[:1])
@@ -228,13 +230,15 @@ def _upsert_by_day(spark, tables_dir, upsert, read):
 def upsert_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored per-category price summary after merging every landing day."""
     return _upsert_by_day(spark, tables_dir, upserts.upsert_category_days,
-                          upserts.read_category_summary)
+                          upserts.read_category_summary,
+                          lambda lines: upserts.category_view(upserts.category_state(lines)))
 
 
 def upsert_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored per-app review summary after merging every landing day."""
     return _upsert_by_day(spark, tables_dir, upserts.upsert_review_days,
-                          upserts.read_review_summary)
+                          upserts.read_review_summary,
+                          lambda lines: upserts.review_view(upserts.review_state(lines)))
 
 
 def _flight_source(tables_dir: str) -> str:
@@ -266,7 +270,8 @@ def streaming_late_airline_report(spark: SparkSession, tables_dir: str) -> DataF
 
 def late_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files landing two or more days after their export date."""
-    return landing.late_landed_files(_landed_lines(spark, tables_dir))
+    # Copies of a line can't change its file's first arrival.
+    return landing.late_landed_files(read_table(spark, tables_dir, "export_lines"))
 
 
 def rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:

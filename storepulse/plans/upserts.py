@@ -66,7 +66,7 @@ def review_state(lines: DataFrame, content_rating: str = "Everyone") -> DataFram
         "app", F.lit(1).cast("bigint").alias("review_groups"), "valid_reviews", "polarity_sum",
         F.lit(None).cast("string").alias("category"))
     apps = (line_ops.ingest_app_lines(keyed)
-            .filter((F.col("content_rating") == F.lit(content_rating))
+            .filter(F.col("app").isNotNull() & (F.col("content_rating") == F.lit(content_rating))
                     & F.col("category").isNotNull() & (F.col("category") != ""))
             .select("app", F.lit(0).cast("bigint").alias("review_groups"),
                     F.lit(0).cast("bigint").alias("valid_reviews"),

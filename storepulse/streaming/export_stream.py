@@ -23,11 +23,10 @@ from storepulse.plans.jobs import rejected_lines
 from storepulse.sources import summary_store
 from storepulse.sources.export_folder import relative_file_name
 
-# The file source remembers files it has read for this long (by modification
-# time, relative to the newest file), so a file landing again within it is
-# not read twice; it also skips older files on a first run. Late exports
-# land as new files and are read whatever their export date.
-MAX_FILE_AGE = "3650d"
+# The file source ignores files modified longer than this before the newest
+# one, and forgets having read them. The limit lies beyond any modification
+# time, so every file is read, once, however old it is.
+MAX_FILE_AGE = "1000000d"
 
 
 def export_line_stream(spark: SparkSession, landing_dir: str,

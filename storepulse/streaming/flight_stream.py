@@ -15,14 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.operators import flights as flight_ops
 from storepulse.sources import summary_store
-from storepulse.streaming.export_stream import TRIGGER_INTERVAL
+from storepulse.streaming.export_stream import MAX_FILE_AGE, TRIGGER_INTERVAL
 from storepulse.schemas import FLIGHT_SCHEMA
 
 
 def flight_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming flight batches from parquet files at ``source`` (a folder or
     a glob pattern), read with their declared types."""
-    reader = spark.readStream.schema(FLIGHT_SCHEMA)
+    reader = spark.readStream.schema(FLIGHT_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
