@@ -34,6 +34,7 @@ from storepulse.llm.text import Words, covered, find_words
 
 WINDOW = 13
 PHRASE = 5
+LETTERS = 4  # characters that spell a word for the automaton
 NO_ID = 2**63 - 1
 
 
@@ -118,33 +119,38 @@ def _answer(table: pa.Table, kind: int, column: str, dtype: str) -> np.ndarray:
     return joined(list(unpack(table.filter(pa.compute.equal(table.column("segment"), kind)), column, dtype)), dtype)
 
 
-def _automaton(marked: MarkedPhrases, recurring: np.ndarray) -> ahocorasick.Automaton | None:
-    """Over words, numbered by 32 bits of their hash; equal numbers only add places to check."""
-    at = marked.at[look_up(recurring, marked.keys) < len(recurring)] if len(recurring) else marked.at[:0]
-    if not len(at):
-        return None
-    numbers = (marked.words.hash >> np.uint64(32))[at[:, None] + np.arange(PHRASE)]
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-    for phrase in set(map(tuple, numbers.tolist())):
+def _spelled(words: Words) -> str:
+    """The texts with each word as ``LETTERS`` characters made of its hash. An
+    automaton looks through a state's characters one by one, so there must be few;
+    a word's first one is of another range, so that phrases match at words only."""
+    parts = (words.hash[:, None] >> np.arange(64 - 6 * LETTERS, 64, 6, dtype=np.uint64)).astype(np.uint8) & 63
+    parts[:, 0] |= 64
+    return parts.tobytes().decode("ascii")
+
+
+def phrase_places(words: Words, phrases: np.ndarray) -> np.ndarray:
+    """First words of every occurrence of the phrases that begin at the words ``phrases``.
+    Words that are spelled alike, which is rare, can add places but not hide any."""
+    text, automaton = _spelled(words), ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for phrase in {text[at:at + LETTERS * PHRASE] for at in (LETTERS * phrases).tolist()}:
         automaton.add_word(phrase)
+    if not len(automaton):
+        return np.zeros(0, np.int64)
     automaton.make_automaton()
-    return automaton
+    return np.fromiter((end for end, _ in automaton.iter(text)), np.int64) // LETTERS - PHRASE + 1
 
 
 def repeated_words(words: Words, ids: np.ndarray, recurring: np.ndarray, runs: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Which words lie in a run that a text with a smaller id holds."""
     removed = np.zeros(len(words.hash), bool)
-    automaton = _automaton(MarkedPhrases(words), recurring) if len(runs) else None
-    if automaton is None:
+    if not len(runs) or not len(recurring):
         return removed
     order = np.argsort(runs)
     runs, owners = runs[order], owners[order]
-    numbers, near = (words.hash >> np.uint64(32)).tolist(), np.zeros(len(removed) + 1, np.int32)
-    for begin, end in zip(words.first.tolist(), words.first[1:].tolist()):
-        if end - begin >= WINDOW:
-            ends = np.fromiter((stop for stop, _ in automaton.iter(tuple(numbers[begin:end]))), np.int64)
-            np.add.at(near, np.maximum(begin, begin + ends - WINDOW + 1), 1)  # runs that hold the phrase
-            np.add.at(near, begin + ends - PHRASE + 2, -1)
+    marked = MarkedPhrases(words)
+    places = phrase_places(words, marked.at[look_up(recurring, marked.keys) < len(recurring)])
+    near = np.bincount(np.maximum(places - WINDOW + PHRASE, 0), minlength=len(removed) + 1)  # runs that hold a phrase
+    near -= np.bincount(places + 1, minlength=len(removed) + 1)
     at, hashes = words.windows(WINDOW)
     close = np.cumsum(near)[at] > 0
     at, hashes = at[close], hashes[close]
