@@ -25,9 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from storepulse.operators import flights as flight_ops
 from storepulse.operators import lines as line_ops
 from storepulse.operators import pricing, sentiment, text_reports
-from storepulse.schemas import APP_COLUMNS, APP_WIDTH, FLIGHT_SCHEMA, HEADERS, REVIEW_COLUMNS, REVIEW_WIDTH
-from storepulse.sources import read_export_folder, read_report_lines, write_report
-from storepulse.sources.export_folder import number_selected_lines
+from storepulse.schemas import APP_COLUMNS, FLIGHT_SCHEMA, REVIEW_COLUMNS
+from storepulse.sources import number_lines, read_export_folder, read_report_lines, write_report
 from storepulse.sources.paths import path_exists
 from storepulse.sources.reports import check_output_path
 
@@ -40,12 +39,8 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, value, reason) for non-header lines whose width
-    is neither 13 nor 5, numbered in the same scan that counts each split's
-    lines."""
-    routed = line_ops.with_width(lines)
-    rejected = (~F.col("value").isin(*HEADERS)) & ~F.col("width").isin(APP_WIDTH, REVIEW_WIDTH)
-    return number_selected_lines(routed, rejected,
-                                 {"value": F.col("value"), "reason": line_ops.reject_reason()})
+    is neither 13 nor 5."""
+    return number_lines(lines, line_ops.reject_malformed_lines(lines)).select("file_name", "line_no", "value", "reason")
 
 
 def write_rejects(lines: DataFrame, path: str, replace: bool = False) -> None:
@@ -60,6 +55,7 @@ def _rejects_path(output_dir: str, rejects_dir: str | None) -> str:
 def _check_outputs(spark: SparkSession, input_dir: str, output_dir: str, rejects_dir: str | None,
              replace: bool):
     rejects = _rejects_path(output_dir, rejects_dir)
+    check_output_path(spark, rejects, [output_dir])
     for path in (output_dir, rejects):
         if replace:
             check_output_path(spark, path, [input_dir])

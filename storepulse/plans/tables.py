@@ -3,7 +3,8 @@
 Each function takes ``(spark, tables_dir)``, reads the parquet tables it
 needs from ``tables_dir`` (``store_apps``, ``app_reviews``,
 ``export_lines``, ``flight_stats``) with their declared schemas, and
-returns the report as a lazy DataFrame.
+returns the report as a DataFrame. Reports over landed lines first look for
+files that landed twice, which starts a Spark job at once.
 """
 
 from __future__ import annotations

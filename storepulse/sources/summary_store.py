@@ -38,6 +38,12 @@ def latest_version(spark: SparkSession, store_dir: str) -> int | None:
     return best
 
 
+def next_version(spark: SparkSession, store_dir: str) -> int:
+    """Number that the next merge writes."""
+    version = latest_version(spark, store_dir)
+    return 0 if version is None else version + 1
+
+
 def read_summary(spark: SparkSession, store_dir: str) -> DataFrame | None:
     """The current summary, or None for an empty store."""
     version = latest_version(spark, store_dir)
@@ -78,9 +84,8 @@ def merge_into(spark: SparkSession, store_dir: str, batch_summary: DataFrame, ne
     re-run batch rewrite its own version, and records no tags. Returns the
     version written.
     """
-    current_version = latest_version(spark, store_dir)
     if version is None:
-        version = 0 if current_version is None else current_version + 1
+        version = next_version(spark, store_dir)
     added = _tag_frame(spark, new_tags)
     if version > 0:
         previous = _version_dir(store_dir, version - 1)
@@ -117,6 +122,11 @@ class RunVersions:
         self.spark, self.store_dir, self.keep = spark, store_dir, keep
         self.written: list[int] = []
 
+    def check(self, version: int) -> None:
+        """Refuse a run whose first version lies behind the store's: readers would never see it."""
+        if not self.written and (latest_version(self.spark, self.store_dir) or 0) > version:
+            raise ValueError(f"{self.store_dir} holds the state of another checkpoint; start with a new folder")
+
     def wrote(self, version: int) -> None:
         if version not in self.written:
             self.written.append(version)

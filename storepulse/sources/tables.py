@@ -25,12 +25,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-# Flagged files handled as a literal key set (8 bytes each, fetched to the
-# driver), and the most handled through a broadcast table.
-INLINE_FLAGGED_FILES = 10_000
-BROADCAST_FLAGGED_FILES = 1_000_000
-
-
 def flagged_files(lines: DataFrame) -> DataFrame:
     """``file_key`` (xxhash64 of file_name) of every file with a repeated
     (file_name, line_no). Only the 16-byte key of each line is shuffled; a
@@ -43,27 +37,14 @@ def flagged_files(lines: DataFrame) -> DataFrame:
 def without_copies(lines: DataFrame, collapse) -> DataFrame:
     """Apply ``collapse`` (a deduplicating aggregation) only where copies can be.
 
-    Files with a repeated line are flagged first. At most
-    ``INLINE_FLAGGED_FILES`` keys are fetched; if that is all of them they
-    split the lines by a literal key set. Up to ``BROADCAST_FLAGGED_FILES``
-    the flags are written once and broadcast. Either way lines of other
-    files pass through without a shuffle and only flagged files' lines are
-    collapsed. Beyond that bound every line is collapsed.
+    Files with a repeated line are flagged first, in a table written at once.
+    Spark joins it by its measured size: while it is small, lines of other
+    files pass through without a shuffle.
     """
-    probe = flagged_files(lines).limit(INLINE_FLAGGED_FILES + 1).collect()
-    if not probe:
-        return lines
-    if len(probe) <= INLINE_FLAGGED_FILES:
-        flagged = F.xxhash64("file_name").isin([r["file_key"] for r in probe])
-        return lines.filter(~flagged).unionByName(collapse(lines.filter(flagged)))
     flags = materialize(flagged_files(lines), "flagged-files")
-    if flags.count() > BROADCAST_FLAGGED_FILES:
-        return collapse(lines)
-    flags = F.broadcast(flags)
-    keyed = lines.withColumn("file_key", F.xxhash64("file_name"))
-    clean = keyed.join(flags, "file_key", "left_anti").drop("file_key")
-    copied = collapse(keyed.join(flags, "file_key", "left_semi").drop("file_key"))
-    return clean.unionByName(copied)
+    file_key = F.xxhash64("file_name")
+    clean = lines.join(flags, file_key == flags["file_key"], "left_anti")
+    return clean.unionByName(collapse(lines.join(flags, file_key == flags["file_key"], "left_semi")))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

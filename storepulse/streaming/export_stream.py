@@ -21,7 +21,8 @@ from storepulse.operators.reviews import passes_thresholds, with_mean_polarity
 from storepulse.plans import upserts
 from storepulse.plans.jobs import rejected_lines
 from storepulse.sources import summary_store
-from storepulse.sources.export_folder import relative_file_name
+from storepulse.sources.export_folder import LINE_BREAK, line_text, relative_file_name
+from storepulse.sources.paths import path_exists
 
 # The file source ignores files modified longer than this before the newest
 # one, and forgets having read them. The limit lies beyond any modification
@@ -33,12 +34,12 @@ def export_line_stream(spark: SparkSession, landing_dir: str,
                        max_files_per_trigger: int | None = None,
                        max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """Streaming (file_name, value, block_start) of files under ``landing_dir``."""
-    reader = (spark.readStream.option("recursiveFileLookup", "true")
+    reader = (spark.readStream.option("recursiveFileLookup", "true").option("lineSep", LINE_BREAK)
               .option("maxFileAge", max_file_age))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(landing_dir).select(
-        relative_file_name(spark, landing_dir).alias("file_name"), "value",
+        relative_file_name(spark, landing_dir).alias("file_name"), line_text(),
         F.col("_metadata.file_block_start").alias("block_start"))
 
 
@@ -71,6 +72,7 @@ def _summary_handler(spark: SparkSession, state_dir: str, state, merge):
     versions = summary_store.RunVersions(spark, store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        versions.check(batch_id)
         lines = _with_row_ids(batch).persist()
         try:
             _write_rejects(lines, state_dir, batch_id)
@@ -81,6 +83,12 @@ def _summary_handler(spark: SparkSession, state_dir: str, state, merge):
     return handle
 
 
+def _current_state(spark: SparkSession, state_dir: str, state) -> DataFrame:
+    """The stored summary; that of no lines before the first batch."""
+    stored = summary_store.read_summary(spark, f"{state_dir.rstrip('/')}/summary")
+    return state(spark.createDataFrame([], "file_name string, value string")) if stored is None else stored
+
+
 def start_category_report_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                                  checkpoint_dir: str, available_now: bool = True,
                                  max_files_per_trigger: int | None = None,
@@ -93,7 +101,7 @@ def start_category_report_stream(spark: SparkSession, landing_dir: str, state_di
 
 def current_category_report(spark: SparkSession, state_dir: str) -> DataFrame:
     """(category, free_apps, paid_apps, avg_paid_price) as of the last batch."""
-    state = summary_store.read_summary(spark, f"{state_dir.rstrip('/')}/summary")
+    state = _current_state(spark, state_dir, upserts.category_state)
     return upserts.category_view(state).select("category", "free_apps", "paid_apps", "avg_paid_price")
 
 
@@ -111,7 +119,7 @@ def start_sentiment_report_stream(spark: SparkSession, landing_dir: str, state_d
 def current_sentiment_report(spark: SparkSession, state_dir: str, min_reviews: int = 50,
                              min_polarity: str | Decimal = "0.3") -> DataFrame:
     """(app, category, valid_reviews, avg_polarity) as of the last batch."""
-    state = summary_store.read_summary(spark, f"{state_dir.rstrip('/')}/summary")
+    state = _current_state(spark, state_dir, upserts.review_state)
     passing = state.filter(F.col("category").isNotNull()
                            & passes_thresholds(min_reviews, min_polarity))
     return with_mean_polarity(passing).select("app", "category", "valid_reviews", "avg_polarity")
@@ -149,7 +157,12 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, tables_dir: str,
 def ingested_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(written_table, row_count) of the ingested tables."""
     root = tables_dir.rstrip("/")
-    parts = [spark.read.parquet(f"{root}/{t}").groupBy().count().select(
+
+    def rows(table: str) -> DataFrame:
+        path = f"{root}/{table}"
+        return spark.read.parquet(path) if path_exists(spark, path) else spark.range(0)
+
+    parts = [rows(t).groupBy().count().select(
         F.lit(t).alias("written_table"), F.col("count").alias("row_count")) for t in INGESTED_TABLES]
     out = parts[0]
     for part in parts[1:]:

@@ -36,6 +36,7 @@ def _start(sums: DataFrame, finish, report_dir: str, checkpoint_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The batch is the whole aggregated table; it becomes the report
         # version of this batch id, visible once complete.
+        versions.check(batch_id)
         summary_store.replace_version(spark, report_dir, finish(batch), batch_id)
         versions.wrote(batch_id)
 

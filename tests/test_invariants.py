@@ -69,13 +69,7 @@ def test_landed_copies_count_once(spark, data_root):
     assert once == twice
 
 
-def test_copy_removal_paths_agree(spark, data_root, monkeypatch):
-    from storepulse.sources import tables as table_source
+def test_copies_of_some_files_are_removed(spark, data_root):
     lines = read_table(spark, f"{data_root}/odd", "export_lines").select("file_name", "line_no", "value")
     doubled = lines.unionByName(lines.limit(500))
-    want = rows_of(doubled.distinct())
-    assert rows_of(distinct_lines(doubled)) == want
-    monkeypatch.setattr(table_source, "INLINE_FLAGGED_FILES", 0)
-    assert rows_of(distinct_lines(doubled)) == want
-    monkeypatch.setattr(table_source, "BROADCAST_FLAGGED_FILES", 0)
-    assert rows_of(distinct_lines(doubled)) == want
+    assert rows_of(distinct_lines(doubled)) == rows_of(doubled.distinct())

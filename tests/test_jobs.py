@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from storepulse.operators import pricing, sentiment, text_reports
 from storepulse.plans import jobs
+from storepulse.sources import number_lines, read_export_folder
 
 APP_HEADER = ("App,Category,Rating,Reviews,Size,Installs,Type,Price,Content Rating,Genres,"
               "Last Updated,Current Ver,Android Ver")
@@ -169,7 +170,6 @@ def test_reject_line_numbers_across_splits(spark, tmp_path):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     try:
-        from storepulse.sources import number_lines, read_export_folder
         assert read_export_folder(spark, folder).rdd.getNumPartitions() > 5
         got = sorted((r.file_name, r.line_no, r.reason) for r in
                      jobs.rejected_lines(read_export_folder(spark, folder)).collect())
@@ -208,15 +208,34 @@ def test_reports_over_staged_tables_equal_folder_jobs(spark, edge_folder, tmp_pa
         "BEAUTY": (2, 0), "GAME": (2, 1), "TOOLS": (4, 2)}
 
 
-def test_reject_numbers_with_small_chunks(spark, tmp_path):
-    from storepulse.sources import read_export_folder
-    from storepulse.sources.export_folder import number_selected_lines
-    folder = str(tmp_path / "chunks")
-    lines = [("" if i % 7 == 0 else f"x{i}") for i in range(1, 1001)]
+def test_every_line_of_a_file_can_be_rejected(spark, tmp_path):
+    folder = str(tmp_path / "rejects")
+    lines = ["" if i % 7 == 0 else f"x{i}" for i in range(1, 1001)]
     _write(os.path.join(folder, "f.csv"), lines)
-    got = number_selected_lines(read_export_folder(spark, folder), F.col("value") == "",
-                                {"value": F.col("value")}, chunk_lines=10)
-    assert sorted(r.line_no for r in got.collect()) == [i for i in range(1, 1001) if i % 7 == 0]
+    got = jobs.rejected_lines(read_export_folder(spark, folder)).orderBy("line_no").collect()
+    assert [(r.line_no, r.value) for r in got] == list(enumerate(lines, 1))
+
+
+def test_only_line_feeds_end_lines(spark, tmp_path):
+    _write(str(tmp_path / "in" / "f.csv"), ["one\r", "t\rwo", "\r", "three\r\r"])
+    got = jobs.read_export_lines(spark, str(tmp_path / "in")).collect()
+    assert [r.value for r in got] == ["one", "t\rwo", "", "three\r"]
+
+
+@pytest.mark.parametrize("name", ["_b.csv", "_sub/c.csv", "sub/_d.csv"])
+def test_files_that_spark_leaves_out_are_an_error(spark, tmp_path, name):
+    _write(str(tmp_path / "in" / "a.csv"), ["a"])
+    _write(str(tmp_path / "in" / ".unfinished.csv"), ["b"])
+    assert jobs.read_export_lines(spark, str(tmp_path / "in")).count() == 1
+    _write(str(tmp_path / "in" / name), ["c"])
+    with pytest.raises(ValueError, match="rename"):
+        jobs.read_export_lines(spark, str(tmp_path / "in"))
+
+
+def test_rejects_never_replace_the_report(spark, edge_folder, tmp_path):
+    out = str(tmp_path / "out")
+    with pytest.raises(ValueError, match="overlaps"):
+        jobs.category_price_job(spark, edge_folder, out, rejects_dir=out, replace=True)
 
 
 def test_empty_folder_gives_empty_reports(spark, tmp_path):

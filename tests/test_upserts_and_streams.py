@@ -128,3 +128,25 @@ def test_flight_streams_match_batch(spark, data_root, tmp_path):
     assert rows_of(flight_stream.current_report(spark, late)) == rows_of(tables.late_airline_report(spark, d))
     kept = [p for p in os.listdir(late) if p.startswith("v")]
     assert 1 <= len(kept) <= 2
+
+
+def test_export_streams_without_files_give_empty_reports(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    for name, start, read in [
+            ("category", export_stream.start_category_report_stream, export_stream.current_category_report),
+            ("sentiment", export_stream.start_sentiment_report_stream, export_stream.current_sentiment_report)]:
+        state = str(tmp_path / name)
+        start(spark, landing, state, state + "-checkpoint").awaitTermination()
+        assert read(spark, state).count() == 0
+    assert [r.row_count for r in export_stream.ingested_counts(spark, str(tmp_path / "none")).collect()] == [0, 0, 0]
+
+
+def test_a_new_checkpoint_needs_a_new_state_folder(spark, tmp_path):
+    versions = summary_store.RunVersions(spark, str(tmp_path))
+    versions.check(0)
+    for number in (0, 1):
+        summary_store.replace_version(spark, str(tmp_path), spark.range(1), number)
+    versions.check(1)  # a batch run again after a failure
+    with pytest.raises(ValueError, match="another checkpoint"):
+        versions.check(0)
