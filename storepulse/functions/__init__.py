@@ -7,11 +7,12 @@ from storepulse.functions.numbers import (
     rounded_mean,
 )
 from storepulse.functions.render import csv_key, plain_double_text, two_decimals_text
-from storepulse.functions.text import csv_field_count, parse_csv_fields, trim_control
+from storepulse.functions.text import csv_field_count, csv_line, parse_csv_fields, trim_control
 
 __all__ = [
     "csv_field_count",
     "csv_key",
+    "csv_line",
     "nearest_double",
     "parse_csv_fields",
     "parse_polarity",

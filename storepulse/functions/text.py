@@ -61,3 +61,17 @@ def parse_csv_fields(c: Column | str, ddl: str) -> Column:
     # The lambda splits a line once, however many fields are used.
     row = F.transform(F.array(fields), lambda f: F.struct(*[F.get(f, F.lit(i)).alias(n) for i, n in enumerate(names)]))
     return F.get(row, F.lit(0))
+
+
+def csv_line(*columns: str) -> Column:
+    """Columns as one CSV line, readable by :func:`parse_csv_fields`.
+
+    Only fields holding a comma or a double quote are quoted. NULL is written
+    as nothing, and a line break within a field as one space.
+    """
+    def field(name: str) -> Column:
+        text = F.regexp_replace(F.coalesce(F.col(name), F.lit("")), r"\r\n|\r|\n", " ")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.contains(",") | text.contains('"'), quoted).otherwise(text)
+
+    return F.concat_ws(",", *map(field, columns))

@@ -8,7 +8,7 @@ double nearest to the exact ratio, computed on the aggregated rows only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from storepulse.functions import nearest_double
 
@@ -75,3 +75,25 @@ def late_airline_report(flights: DataFrame, min_pct: int = 50) -> DataFrame:
     ``min_pct``; airlines as written (a trailing space makes another airline).
     Values above 100 occur when late counts exceed flights and are kept."""
     return finish_late(late_sums(flights), min_pct)
+
+
+def airport_delay_trend(flights: DataFrame) -> DataFrame:
+    """Each airport's mean delay by month, over the year up to it and over the year before that.
+
+    Arrivals (``A``) and departures (``D``) are apart. Months without flights
+    give no row but take their place in the year. Only the monthly sums go
+    through windows.
+    """
+    usable = flights.where(F.col("direction").isin("A", "D") & F.col("month").between(1, 12)
+                           & F.col("flights").isNotNull() & F.col("avg_delay").isNotNull())
+    count = F.col("flights").cast(_FLIGHTS_DEC)
+    months = usable.groupBy("airport", "direction", "year", "month").agg(
+        F.sum(count * F.col("avg_delay")).cast(_WEIGHTED_SUM).alias("delay"), F.sum(count).cast(_COUNT_SUM).alias("n"))
+    by_month = Window.partitionBy("airport", "direction").orderBy(F.col("year") * 12 + F.col("month"))
+
+    def mean_over(first: int, last: int):
+        span = by_month.rangeBetween(first, last)
+        return nearest_double(F.sum("delay").over(span), F.sum("n").over(span))
+
+    return months.select("airport", "direction", "year", "month", nearest_double("delay", "n").alias("month_delay"),
+                         mean_over(-11, 0).alias("year_delay"), mean_over(-23, -12).alias("previous_year_delay"))

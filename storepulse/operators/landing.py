@@ -8,7 +8,7 @@ the copies themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from storepulse.operators.lines import reject_malformed_lines
 
@@ -20,13 +20,17 @@ def _utc_date(ts):
     return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
 
 
+def export_date(file_name: str) -> Column:
+    """The date of the folder that holds a landed file; NULL if it isn't a real date."""
+    return F.try_to_date(F.regexp_extract(file_name, _EXPORT_DATE, 1), "yyyy-MM-dd")
+
+
 def late_landed_files(lines: DataFrame, min_days: int = 2) -> DataFrame:
     """(file_name, export_date, arrived_at, days_late) for files whose UTC
     arrival date is at least ``min_days`` after the export date in their
     path. Files without a date in their path are not reported."""
     files = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-    export_date = F.try_to_date(F.regexp_extract("file_name", _EXPORT_DATE, 1), "yyyy-MM-dd")
-    dated = files.select("file_name", export_date.alias("export_date"), "arrived_at")
+    dated = files.select("file_name", export_date("file_name").alias("export_date"), "arrived_at")
     late = dated.withColumn("days_late", F.datediff(_utc_date(F.col("arrived_at")), F.col("export_date")))
     return late.filter(F.col("days_late") >= min_days).select(
         "file_name", "export_date", "arrived_at", F.col("days_late").cast("int").alias("days_late"))

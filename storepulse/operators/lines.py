@@ -56,6 +56,15 @@ def reject_malformed_lines(lines: DataFrame) -> DataFrame:
     return rejected.withColumn("reason", reject_reason()).drop("width")
 
 
+def set_aside_app_lines(lines: DataFrame) -> DataFrame:
+    """Malformed lines as in :func:`reject_malformed_lines`, and app lines
+    without an app name (reason ``nameless``)."""
+    routed = with_width(drop_header_lines(lines))
+    app = F.when(F.col("width") == APP_WIDTH, F.coalesce(trim_control(parse_csv_fields("value", APP_DDL)["app"]), F.lit("")))
+    reason = F.when(~F.col("width").isin(APP_WIDTH, REVIEW_WIDTH), reject_reason()).when(app == "", F.lit("nameless"))
+    return routed.withColumn("reason", reason).where("reason is not null").drop("width")
+
+
 def _parse(lines: DataFrame, width: int, ddl: str, columns, trimmed) -> DataFrame:
     keep = [c for c in lines.columns if c not in ("value", "width", "kind")]
     picked = with_width(drop_header_lines(lines)).filter(F.col("width") == width)

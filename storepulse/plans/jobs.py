@@ -22,13 +22,14 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from storepulse.functions import csv_line
 from storepulse.operators import flights as flight_ops
 from storepulse.operators import lines as line_ops
-from storepulse.operators import pricing, sentiment, text_reports
-from storepulse.schemas import APP_COLUMNS, FLIGHT_SCHEMA, REVIEW_COLUMNS
+from storepulse.operators import listing_history, pricing, sentiment, text_reports
+from storepulse.schemas import APP_COLUMNS, APP_HEADER, FLIGHT_SCHEMA, REVIEW_COLUMNS, REVIEW_HEADER
 from storepulse.sources import number_lines, read_export_folder, read_report_lines, write_report
 from storepulse.sources.paths import path_exists
-from storepulse.sources.reports import check_output_path
+from storepulse.sources.reports import check_output_path, write_with_header
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,6 +134,40 @@ def late_airline_job(spark: SparkSession, flights_path: str, output_dir: str,
     return read_report_lines(spark, output_dir)
 
 
+def current_catalogue_job(spark: SparkSession, input_dir: str, output_dir: str,
+                          rejects_dir: str | None = None, replace: bool = False) -> DataFrame:
+    """One current, typed listing per app of the exports under ``input_dir``,
+    written as parquet at ``output_dir`` and read back. Malformed lines and
+    app lines without a name go to the rejects table."""
+    rejects = _check_outputs(spark, input_dir, output_dir, rejects_dir, replace)
+    mode = "overwrite" if replace else "errorifexists"
+    lines = read_export_folder(spark, input_dir)
+    # The place of a line in its file, without counting the lines before it.
+    catalogue = listing_history.current_catalogue(line_ops.ingest_app_lines(lines), ("block_start", "row_id"))
+    catalogue.write.mode(mode).parquet(output_dir)
+    aside = number_lines(lines, line_ops.set_aside_app_lines(lines))
+    aside.select("file_name", "line_no", "value", "reason").write.mode(mode).parquet(rejects)
+    return spark.read.parquet(output_dir)
+
+
+def csv_export_job(spark: SparkSession, apps: DataFrame, reviews: DataFrame, output_dir: str) -> DataFrame:
+    """Write both tables as CSV files that the folder jobs can read back.
+
+    The files lie in ``apps`` and ``reviews`` under ``output_dir``, which must
+    not exist; each starts with its header line. Returns (kind, line), one row
+    for each row of the tables.
+    """
+    root = output_dir.rstrip("/")
+    if path_exists(spark, root):
+        raise FileExistsError(f"output path {root!r} already exists")
+    app_lines = apps.select(csv_line(*APP_COLUMNS).alias("line"))
+    review_lines = reviews.select(csv_line(*REVIEW_COLUMNS).alias("line"))
+    write_with_header(app_lines, APP_HEADER, f"{root}/apps")
+    write_with_header(review_lines, REVIEW_HEADER, f"{root}/reviews")
+    return app_lines.select(F.lit("app").alias("kind"), "line").unionAll(
+        review_lines.select(F.lit("review").alias("kind"), "line"))
+
+
 STAGED_TABLES = ("apps", "reviews", "rejects")
 
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.operators import catalogue, flights, landing, lines, pricing, reviews, sentiment, summaries
-from storepulse.operators import text_reports
+from storepulse.operators import catalogue, flights, landing, lines, listing_history, pricing
+from storepulse.operators import review_insights, reviews, sentiment, summaries, text_reports
 from storepulse.plans import jobs, upserts
 from storepulse.session import scratch_path
 from storepulse.sources import distinct_lines, first_landed_lines, read_table
@@ -135,8 +135,34 @@ def app_sentiment_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_reports.sort_report(text_reports.app_sentiment_text(app_sentiment_report(spark, tables_dir)))
 
 
+def reconcile_review_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return review_insights.reconcile_review_apps(_apps(spark, tables_dir), _reviews(spark, tables_dir))
+
+
+def complaint_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return review_insights.complaint_words(_apps(spark, tables_dir), _reviews(spark, tables_dir))
+
+
+def rating_sentiment_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return review_insights.rating_sentiment_agreement(_apps(spark, tables_dir), _reviews(spark, tables_dir))
+
+
+def predict_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return review_insights.predict_review_sentiment(_reviews(spark, tables_dir))
+
+
+def csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write catalogue and reviews as CSV files; return their lines."""
+    return jobs.csv_export_job(spark, _apps(spark, tables_dir), _reviews(spark, tables_dir),
+                               scratch_path(spark, "csv-export"))
+
+
 # Flights.
 
+def airport_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flights.airport_delay_trend(_flights(spark, tables_dir))
+
+
 def airport_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flights.airport_delay_report(_flights(spark, tables_dir))
 
@@ -177,6 +203,12 @@ def ingest_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.ingest_review_lines(_lines(spark, tables_dir))
 
 
+def catalogue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Copies of a line can't change which of a day's lines is the last.
+    landed = read_table(spark, tables_dir, "export_lines").select("file_name", "line_no", "value")
+    return listing_history.catalogue_history(lines.ingest_app_lines(landed))
+
+
 def category_summary_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.category_summary_by_file(ingest_app_lines(spark, tables_dir))
 
