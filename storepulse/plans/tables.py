@@ -222,10 +222,9 @@ def review_summary_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_review_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    landed = _lines(spark, tables_dir)
-    return summaries.merge_review_summaries(
-        summaries.review_summary_by_file(lines.ingest_review_lines(landed)),
-        lines.ingest_app_lines(landed))
+    # Copies of an app line can't change an app's least category.
+    landed = read_table(spark, tables_dir, "export_lines").select("value")
+    return summaries.merge_review_summaries(review_summary_by_file(spark, tables_dir), lines.ingest_app_lines(landed))
 
 
 # Jobs that write their results under the session's checkpoint folder.
