@@ -1,18 +1,22 @@
 """Finds benchmark questions in texts, also when their numbers or names were changed.
 
 Texts become templates: numbers, names and units turn into typed
-placeholders, case and punctuation go. Runs of ``WINDOW`` template words are
-hash-joined with those of the benchmark. Matches on one diagonal (the same
-distance between place in the text and place in the item) belong to one copy;
-a copy counts only if its placeholders are filled consistently, every value of
-the item always standing for the same value in the text. An item is found in
-a text when consistent copies hold at least ``MIN_SHARE`` of its runs.
+placeholders, case and punctuation go. Any capitalised word is taken for a
+name, at the start of a sentence too. Since case may have changed, words are
+also compared with names left as they are. Runs of ``WINDOW`` template words
+are hash-joined with those of the benchmark. Matches on one diagonal (the same
+distance between place in the text and place in the item) belong to one copy.
+Every value of the item must always stand for the same value in the copy;
+else the copy doesn't count. An item is found in a text when
+the runs of its copies are at least ``MIN_SHARE`` of its runs.
+Items of fewer than ``WINDOW`` words are never found.
 
 Everything is DataFrame expressions. The benchmark's runs are broadcast if
-they are at most ``BROADCAST_RUNS``; else Spark shuffles both sides. Items of
-fewer than ``WINDOW`` words are too short to be evidence and are never found.
-Null and empty texts or items match nothing. Rows with equal ids count as one
-text. Other columns are ignored.
+they are at most ``BROADCAST_RUNS``; else Spark shuffles both sides. Null and
+empty texts or items match nothing. Rows with equal ids
+count as one text. Other columns are ignored. A copy whose names
+were changed and whose capitals were dropped as well is found only by its
+runs without names.
 """
 
 from __future__ import annotations
@@ -31,21 +35,22 @@ UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "miles", "g", "kg", "p
 _NAME = "\u0001"
 #: Everything in ASCII but letters, digits and the mark, and punctuation beyond ASCII.
 _BETWEEN = "[\u0000\u0002-/:-`{-\u00bf\u2000-\u206f\u3000-\u303f]+"
-_NAME_END = ":"  # names (by their mark) and numbers sort before it, words after
 
 
 def _template_words(table: DataFrame, text_col: str) -> DataFrame:
-    """``table`` with the text's words; names start with a mark."""
-    # A capitalised word inside a sentence is taken for a name.
-    marked = F.regexp_replace(F.col(text_col).cast("string"), r" (?=\p{Lu}\p{Ll})(?<=[\p{Ll},;] )", " " + _NAME)
+    """``table`` with the text's words in small letters; names start with a mark."""
+    marked = F.regexp_replace(F.col(text_col).cast("string"), r"\p{Lu}(?=\p{Ll})(?<![\p{L}\p{N}].)", _NAME + "$0")
     words = F.array_remove(F.split(F.lower(marked), _BETWEEN), "")
     return table.withColumn("words", words).drop(text_col)
 
 
+def _unmarked(word: Column) -> Column:
+    return F.when(word.startswith(_NAME), F.substring(word, 2, 1 << 30)).otherwise(word)
+
+
 def _placeholder(word: Column) -> Column:
-    """1 for a number, 2 for a name, 3 for a unit, else null."""
-    return (F.when(word < _NAME_END, F.when(word.startswith(_NAME), 2).when(word >= "0", 1))
-            .when(word.isin(*UNITS), 3).cast("long"))
+    """1 for a number, 3 for a unit, else null. The word has no mark."""
+    return F.when(word < ":", 1).when(word.isin(*UNITS), 3).cast("long")
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -53,60 +58,104 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _template_runs(table: DataFrame, text_col: str) -> DataFrame:
-    """``table``, a row for each run of template words with its hash ``run`` and place ``at``."""
-    def hashed(words: Column) -> Column:
-        return F.transform(words, lambda w: F.coalesce(_placeholder(w), F.xxhash64(w)))
-
+def _runs(hashes: Column) -> Column:
+    """Hashes of all runs of ``WINDOW`` words from the words' hashes."""
     def doubled(span: int):
         """From hashes of ``span`` words to hashes of twice as many."""
         return lambda x: F.zip_with(F.slice(x, 1, F.greatest(F.size(x) - span, F.lit(0))),
                                     F.slice(x, span + 1, F.greatest(F.size(x) - span, F.lit(0))), lambda a, b: F.xxhash64(a, b))
 
-    runs = hashed(F.col("words"))
     for span in (1, 2, 4):
-        runs = _once(runs, doubled(span))
-    table = _template_words(table, text_col)
-    return table.select(*[c for c in table.columns if c != "words"], F.posexplode(runs).alias("at", "run"))
+        hashes = _once(hashes, doubled(span))
+    return hashes
+
+
+def _template_runs(table: DataFrame) -> DataFrame:
+    """``table``, a row for each run of its ``words`` with its hash ``run``, its place ``at`` and whether
+    names are placeholders in it (``named``)."""
+    def series(words: Column, plain: Column) -> Column:
+        hashes = F.transform(plain, lambda w: F.coalesce(_placeholder(w), F.xxhash64(w)))
+        return _once(hashes, lambda h: F.array(
+            F.struct(F.lit(False).alias("named"), _runs(h).alias("runs")),
+            F.struct(F.lit(True).alias("named"), _runs(F.zip_with(words, h, lambda w, x: F.when(w.startswith(_NAME), 2).otherwise(x))).alias("runs"))))
+
+    kept = [c for c in table.columns if c != "words"]
+    each = table.select(*kept, F.inline(_once(F.col("words"), lambda w: _once(F.transform(w, _unmarked), lambda p: series(w, p)))))
+    return (each.select(*kept, "named", F.posexplode("runs").alias("at", "run"))
+            .withColumn("run", F.when(F.col("named"), F.bitwise_not("run")).otherwise(F.col("run"))))
+
+
+def _values(found: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Of each diagonal, the places in the item whose value is replaced inconsistently (``broken``; names
+    apart, ``broken_names``) and those whose value is replaced at all (``changed``)."""
+    places = found.select("key", "item", "shift", F.explode(F.sequence("item_at", F.col("item_at") + (WINDOW - 1))).alias("item_at")).distinct()
+    asked = (_template_words(items, "text").select("item", F.posexplode("words").alias("item_at", "word"))
+             .select("item", "item_at", _unmarked(F.col("word")).alias("asked"), F.col("word").startswith(_NAME).alias("marked"))
+             .withColumn("name", _placeholder(F.col("asked")).isNull()).where("marked or not name").drop("marked"))
+    wanted = places.join(asked, ["item", "item_at"]).withColumn("at", F.col("item_at") + F.col("shift"))
+    told = _template_words(docs.join(wanted.groupBy("key").agg(F.collect_set("at").alias("places")), "key"), "text")
+    told = told.select("key", F.inline(_once(F.col("words"), lambda w: F.transform("places", lambda at: F.struct(
+        at.alias("at"), _unmarked(F.get(w, at)).alias("value"))))))
+    each = (wanted.join(told, ["key", "at"]).groupBy("key", "item", "shift", "asked", "name")
+            .agg(F.min("value").alias("least"), F.max("value").alias("most"), F.collect_set("item_at").alias("places")))
 
+    def where(condition: str) -> Column:
+        return F.flatten(F.collect_list(F.when(F.expr(condition), F.col("places"))))
 
-def _copies(found: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Of each diagonal, whether the item's values are replaced consistently, and whether by themselves."""
-    places = found.select("id", "item", "shift", F.explode(F.sequence("item_at", F.col("item_at") + (WINDOW - 1))).alias("item_at")).distinct()
+    return each.groupBy("key", "item", "shift").agg(
+        where("least <> most and not name").alias("broken"), where("least <> most and name").alias("broken_names"),
+        where("least <> asked or most <> asked").alias("changed"))
 
-    def values(table: DataFrame, key: str) -> DataFrame:
-        words = _template_words(table, "text").select(key, F.posexplode("words").alias("at", "value"))
-        return words.where(_placeholder(F.col("value")).isNotNull())
 
-    asked = values(items, "item").withColumnRenamed("at", "item_at").withColumnRenamed("value", "asked")
-    wanted = places.join(asked, ["item", "item_at"]).withColumn("at", F.col("item_at") + F.col("shift"))
-    told = values(docs.join(wanted.select("id").distinct(), "id", "left_semi"), "id")
-    return (wanted.join(told, ["id", "at"], "left").groupBy("id", "item", "shift", "asked")
-            .agg(F.min("value").alias("least"), F.max("value").alias("most")).groupBy("id", "item", "shift")
-            .agg(F.bool_and(F.col("least") == F.col("most")).alias("consistent"),
-                 F.bool_and((F.col("least") == F.col("asked")) & (F.col("most") == F.col("asked"))).alias("same")))
+def _over(places: str, at: Column, length: int) -> Column:
+    """Those of ``places`` that lie in the ``length`` words from ``at`` on."""
+    return F.filter(F.coalesce(places, F.array().cast("array<int>")), lambda x: (x >= at) & (x < at + length))
+
+
+def _leaks(docs: DataFrame, items: DataFrame, min_share: float) -> DataFrame:
+    """``key`` and ``id`` of texts, ``item`` found in them, ``share`` and ``verbatim``."""
+    words = _template_words(items, "text").withColumn("n_words", F.size("words"))
+    asked = _template_runs(words)
+    asked = materialize(asked.withColumnRenamed("at", "item_at"), "benchmark-runs")
+    small = asked.limit(BROADCAST_RUNS + 1).count() <= BROADCAST_RUNS
+    texts = _template_runs(_template_words(docs, "text")).drop("named")
+    found = texts.join(F.broadcast(asked) if small else asked, "run")
+    found = materialize(found.select("key", "id", "item", "n_words", "named", "item_at", (F.col("at") - F.col("item_at")).alias("shift")),
+                        "benchmark-matches")
+    at = F.col("item_at")
+    copies = (found.join(_values(found, docs, items), ["key", "item", "shift"], "left")
+              .where((F.coalesce(F.size("broken"), F.lit(0)) <= 0) & (~F.col("named") | (F.coalesce(F.size("broken_names"), F.lit(0)) <= 0)))
+              .groupBy("key", "id", "item", "n_words", "shift")
+              .agg(F.collect_set("item_at").alias("held"), 
+                   F.bool_and(F.size(_over("changed", at, WINDOW)) == 0).alias("verbatim")))
+    return (copies.groupBy("key", "id", "item", "n_words")
+            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("held")))).alias("held"),
+                 F.bool_and("verbatim").alias("verbatim"))
+            .withColumn("share", F.col("held") / (F.col("n_words") - (WINDOW - 1)))
+            .where(F.col("share") >= min_share).select("key", "id", "item", "share", "verbatim"))
+
+
+def _keyed(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return table.select(_key(table, id_col, text_col).alias("key"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+
+
+def _key(table: DataFrame, id_col: str, text_col: str) -> Column:
+    return table[id_col]
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
     """One row per text and benchmark item found in it: ``id_col``, ``item_col``, the
     ``share`` of the item's runs, and whether all placeholders hold the item's own values (``verbatim``)."""
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).distinct()
-    asked = materialize(_template_runs(items, "text").withColumnRenamed("at", "item_at"), "benchmark-runs")
-    sizes = asked.groupBy("item").agg(F.countDistinct("item_at").alias("runs"))
-    small = asked.limit(BROADCAST_RUNS + 1).count() <= BROADCAST_RUNS
-    found = _template_runs(docs, "text").join(F.broadcast(asked) if small else asked, "run")
-    found = materialize(found.select("id", "item", "item_at", (F.col("at") - F.col("item_at")).alias("shift")), "benchmark-matches")
-    held = (found.join(_copies(found, docs, items), ["id", "item", "shift"], "left")
-            .where(F.coalesce("consistent", F.lit(True))).groupBy("id", "item")
-            .agg(F.countDistinct("item_at").alias("held"), F.bool_and(F.coalesce("same", F.lit(True))).alias("verbatim")))
-    return (held.join(sizes, "item").withColumn("share", F.col("held") / F.col("runs")).where(F.col("share") >= min_share)
-            .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share", "verbatim"))
+    items = _keyed(benchmark, item_col, item_text_col).distinct().withColumnRenamed("key", "item")
+    found = _leaks(_keyed(docs, id_col, text_col), items.select("item", "text"), min_share)
+    return (found.join(items.select("item", F.col("id").alias("item_id")), "item")
+            .select(F.col("id").alias(id_col), F.col("item_id").alias(item_col), "share", "verbatim"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id") -> DataFrame:
     """The rows of ``docs`` in which no benchmark item is found, unchanged."""
-    leaks = benchmark_matches(docs, benchmark, id_col, text_col, item_col).select(F.col(id_col).alias("leaked")).distinct()
-    return docs.join(leaks, docs[id_col] == leaks["leaked"], "left_anti")
+    items = _keyed(benchmark, item_col, "text").distinct().select(F.col("key").alias("item"), "text")
+    leaks = _leaks(_keyed(docs, id_col, text_col), items, MIN_SHARE).select(F.col("key").alias("leaked")).distinct()
+    return docs.join(leaks, _key(docs, id_col, text_col) == leaks["leaked"], "left_anti")

@@ -164,6 +164,20 @@ def test_benchmark_questions_with_changed_numbers(spark):
     assert templates.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def _leaked(spark, item, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(9, item)], "item_id long, text string")
+    return {r.doc_id for r in templates.benchmark_matches(docs, items).collect()}
+
+
+def test_benchmark_names_at_sentence_starts_and_in_other_case(spark):
+    # Made-up questions.
+    item = "Tom has 5 apples. Tom buys 3 pears. Tom eats 2 plums. How many fruits are left?"
+    assert _leaked(spark, item, item.replace("Tom", "Anna"), item.lower(), item.upper(), "Tom has 5 apples.") == {0, 1, 2}
+    item = "Did Anna give Bert the red ball that Carl had lent to Dora when Emil was in Rome?"
+    assert _leaked(spark, item, f"so {item.lower()}", item.upper()) == {0, 1}
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é" * 500
     pages = [(1, None, long), (2, "http://a b/", long), (3, "u", None), (4, "u", ""), (5, "u", "small"), (6, "u", "small"),
