@@ -8,7 +8,8 @@ are hash-joined with those of the benchmark. Matches on one diagonal (the same
 distance between place in the text and place in the item) belong to one copy.
 Every value of the item must always stand for the same value in the copy;
 else the copy doesn't count. An item is found in a text when
-the runs of its copies are at least ``MIN_SHARE`` of its runs.
+the runs of its copies are at least ``MIN_SHARE`` of its runs, or when they cover
+``EXCERPT`` words in a row of which at most ``WINDOW`` have other values.
 Items of fewer than ``WINDOW`` words are never found.
 
 Everything is DataFrame expressions. The benchmark's runs are broadcast if
@@ -29,6 +30,7 @@ from storepulse.session import materialize
 
 WINDOW = 8
 MIN_SHARE = 0.4
+EXCERPT = 13
 BROADCAST_RUNS = 1_000_000
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "miles", "g", "kg", "pounds", "ml", "l", "liters", "litres",
          "seconds", "minutes", "hours", "days", "weeks", "months", "years", "percent", "dollars", "euros", "cents")
@@ -126,13 +128,16 @@ def _leaks(docs: DataFrame, items: DataFrame, min_share: float) -> DataFrame:
     copies = (found.join(_values(found, docs, items), ["key", "item", "shift"], "left")
               .where((F.coalesce(F.size("broken"), F.lit(0)) <= 0) & (~F.col("named") | (F.coalesce(F.size("broken_names"), F.lit(0)) <= 0)))
               .groupBy("key", "id", "item", "n_words", "shift")
-              .agg(F.collect_set("item_at").alias("held"), 
+              .agg(F.collect_set("item_at").alias("held"), F.first("changed").alias("changed"),
                    F.bool_and(F.size(_over("changed", at, WINDOW)) == 0).alias("verbatim")))
-    return (copies.groupBy("key", "id", "item", "n_words")
+    # Two runs that overlap or touch cover all words between their ends.
+    excerpt = F.exists("held", lambda a: F.exists("held", lambda b: (b >= a + (EXCERPT - WINDOW)) & (b <= a + WINDOW))
+                       & (F.size(_over("changed", a, EXCERPT)) <= WINDOW))
+    return (copies.withColumn("excerpt", excerpt).groupBy("key", "id", "item", "n_words")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("held")))).alias("held"),
-                 F.bool_and("verbatim").alias("verbatim"))
+                 F.bool_or("excerpt").alias("excerpt"), F.bool_and("verbatim").alias("verbatim"))
             .withColumn("share", F.col("held") / (F.col("n_words") - (WINDOW - 1)))
-            .where(F.col("share") >= min_share).select("key", "id", "item", "share", "verbatim"))
+            .where((F.col("share") >= min_share) | F.col("excerpt")).select("key", "id", "item", "share", "verbatim"))
 
 
 def _keyed(table: DataFrame, id_col: str, text_col: str) -> DataFrame:

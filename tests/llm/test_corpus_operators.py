@@ -178,6 +178,14 @@ def test_benchmark_names_at_sentence_starts_and_in_other_case(spark):
     assert _leaked(spark, item, f"so {item.lower()}", item.upper()) == {0, 1}
 
 
+def test_excerpts_of_long_benchmark_items(spark):
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(300)]
+    numbers = " ".join(map(str, range(100, 120)))
+    item = " ".join(words) + " " + numbers
+    assert _leaked(spark, item, " ".join(words[50:150]), " ".join(words[7:20]), " ".join(words[7:19]),
+                   " ".join(map(str, range(500, 520)))) == {0, 1}
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é" * 500
     pages = [(1, None, long), (2, "http://a b/", long), (3, "u", None), (4, "u", ""), (5, "u", "small"), (6, "u", "small"),
