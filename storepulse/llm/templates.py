@@ -10,7 +10,8 @@ Every value of the item must always stand for the same value in the copy;
 else the copy doesn't count. An item is found in a text when
 the runs of its copies are at least ``MIN_SHARE`` of its runs, or when they cover
 ``EXCERPT`` words in a row of which at most ``WINDOW`` have other values.
-Items of fewer than ``WINDOW`` words are never found.
+An item of fewer than ``WINDOW`` words is found where all its words stand in a
+row with its own values, even if it is a single word.
 
 Everything is DataFrame expressions. The benchmark's runs are broadcast if
 they are at most ``BROADCAST_RUNS``; else Spark shuffles both sides. Null and
@@ -22,7 +23,7 @@ runs without names.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -72,14 +73,22 @@ def _runs(hashes: Column) -> Column:
     return hashes
 
 
-def _template_runs(table: DataFrame) -> DataFrame:
+def _short_runs(words: Column, length: int) -> Column:
+    """Hashes of all runs of ``length`` words with their own values."""
+    return F.when(F.size(words) >= length, F.transform(F.sequence(F.lit(1), F.size(words) - (length - 1)),
+                                                       lambda i: F.xxhash64(F.slice(words, i, length))))
+
+
+def _template_runs(table: DataFrame, lengths: Iterable[int] = ()) -> DataFrame:
     """``table``, a row for each run of its ``words`` with its hash ``run``, its place ``at`` and whether
-    names are placeholders in it (``named``)."""
+    names are placeholders in it (``named``); also for runs of the shorter ``lengths``."""
     def series(words: Column, plain: Column) -> Column:
         hashes = F.transform(plain, lambda w: F.coalesce(_placeholder(w), F.xxhash64(w)))
-        return _once(hashes, lambda h: F.array(
+        both = _once(hashes, lambda h: F.array(
             F.struct(F.lit(False).alias("named"), _runs(h).alias("runs")),
             F.struct(F.lit(True).alias("named"), _runs(F.zip_with(words, h, lambda w, x: F.when(w.startswith(_NAME), 2).otherwise(x))).alias("runs"))))
+        short = [F.struct(F.lit(False).alias("named"), _short_runs(plain, n).alias("runs")) for n in lengths]
+        return F.concat(both, F.array(*short)) if short else both
 
     kept = [c for c in table.columns if c != "words"]
     each = table.select(*kept, F.inline(_once(F.col("words"), lambda w: _once(F.transform(w, _unmarked), lambda p: series(w, p)))))
@@ -117,10 +126,14 @@ def _over(places: str, at: Column, length: int) -> Column:
 def _leaks(docs: DataFrame, items: DataFrame, min_share: float) -> DataFrame:
     """``key`` and ``id`` of texts, ``item`` found in them, ``share`` and ``verbatim``."""
     words = _template_words(items, "text").withColumn("n_words", F.size("words"))
-    asked = _template_runs(words)
+    lengths = sorted(r[0] for r in words.where(F.col("n_words").between(1, WINDOW - 1)).select("n_words").distinct().collect())
+    asked = (_template_runs(words).where(f"n_words >= {WINDOW}")
+             .unionByName(words.where(f"n_words between 1 and {WINDOW - 1}").select(
+                 "item", "n_words", F.lit(False).alias("named"), F.lit(0).alias("at"),
+                 F.xxhash64(F.transform("words", _unmarked)).alias("run"))))
     asked = materialize(asked.withColumnRenamed("at", "item_at"), "benchmark-runs")
     small = asked.limit(BROADCAST_RUNS + 1).count() <= BROADCAST_RUNS
-    texts = _template_runs(_template_words(docs, "text")).drop("named")
+    texts = _template_runs(_template_words(docs, "text"), lengths).drop("named")
     found = texts.join(F.broadcast(asked) if small else asked, "run")
     found = materialize(found.select("key", "id", "item", "n_words", "named", "item_at", (F.col("at") - F.col("item_at")).alias("shift")),
                         "benchmark-matches")
@@ -136,7 +149,7 @@ def _leaks(docs: DataFrame, items: DataFrame, min_share: float) -> DataFrame:
     return (copies.withColumn("excerpt", excerpt).groupBy("key", "id", "item", "n_words")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("held")))).alias("held"),
                  F.bool_or("excerpt").alias("excerpt"), F.bool_and("verbatim").alias("verbatim"))
-            .withColumn("share", F.col("held") / (F.col("n_words") - (WINDOW - 1)))
+            .withColumn("share", F.col("held") / F.greatest(F.col("n_words") - (WINDOW - 1), F.lit(1)))
             .where((F.col("share") >= min_share) | F.col("excerpt")).select("key", "id", "item", "share", "verbatim"))
 
 

@@ -186,6 +186,11 @@ def test_excerpts_of_long_benchmark_items(spark):
                    " ".join(map(str, range(500, 520)))) == {0, 1}
 
 
+def test_short_benchmark_items(spark):
+    texts = ["He asked: who wrote the novel Moby Dick? Nobody knew.", "Who wrote the novel Jane Eyre?", "Who wrote", None]
+    assert _leaked(spark, "Who wrote the novel Moby Dick?", *texts) == {0}
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é" * 500
     pages = [(1, None, long), (2, "http://a b/", long), (3, "u", None), (4, "u", ""), (5, "u", "small"), (6, "u", "small"),
