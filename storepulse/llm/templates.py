@@ -7,8 +7,8 @@ also compared with names left as they are. Runs of ``WINDOW`` template words
 are hash-joined with those of the benchmark. Matches on one diagonal (the same
 distance between place in the text and place in the item) belong to one copy.
 Every value of the item must always stand for the same value in the copy;
-else the copy doesn't count. An item is found in a text when
-the runs of its copies are at least ``MIN_SHARE`` of its runs, or when they cover
+runs over values that don't are no evidence. An item is found in a text when
+the other runs are at least ``MIN_SHARE`` of its runs, or when they cover
 ``EXCERPT`` words in a row of which at most ``WINDOW`` have other values.
 An item of fewer than ``WINDOW`` words is found where all its words stand in a
 row with its own values, even if it is a single word.
@@ -139,7 +139,7 @@ def _leaks(docs: DataFrame, items: DataFrame, min_share: float) -> DataFrame:
                         "benchmark-matches")
     at = F.col("item_at")
     copies = (found.join(_values(found, docs, items), ["key", "item", "shift"], "left")
-              .where((F.coalesce(F.size("broken"), F.lit(0)) <= 0) & (~F.col("named") | (F.coalesce(F.size("broken_names"), F.lit(0)) <= 0)))
+              .where((F.size(_over("broken", at, WINDOW)) == 0) & (~F.col("named") | (F.size(_over("broken_names", at, WINDOW)) == 0)))
               .groupBy("key", "id", "item", "n_words", "shift")
               .agg(F.collect_set("item_at").alias("held"), F.first("changed").alias("changed"),
                    F.bool_and(F.size(_over("changed", at, WINDOW)) == 0).alias("verbatim")))

@@ -191,6 +191,15 @@ def test_short_benchmark_items(spark):
     assert _leaked(spark, "Who wrote the novel Moby Dick?", *texts) == {0}
 
 
+def test_benchmark_copies_with_one_inconsistent_value(spark):
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(59)]
+    words[4] = words[9] = "2"
+    edited = [*words[:4], "3", *words[5:9], "5", *words[10:]]
+    short = "we bought 2 apples and then 2 pears at the shop"
+    assert _leaked(spark, " ".join(words), " ".join(edited)) == {0}
+    assert _leaked(spark, short, short.replace("2", "3"), short.replace("2", "3", 1)) == {0}
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é" * 500
     pages = [(1, None, long), (2, "http://a b/", long), (3, "u", None), (4, "u", ""), (5, "u", "small"), (6, "u", "small"),
