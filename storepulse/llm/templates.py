@@ -15,8 +15,8 @@ row with its own values, even if it is a single word.
 
 Everything is DataFrame expressions. The benchmark's runs are broadcast if
 they are at most ``BROADCAST_RUNS``; else Spark shuffles both sides. Null and
-empty texts or items match nothing. Rows with equal ids
-count as one text. Other columns are ignored. A copy whose names
+empty texts or items match nothing. Rows are told apart by id and text, so
+either may be null or repeated. Other columns are ignored. A copy whose names
 were changed and whose capitals were dropped as well is found only by its
 runs without names.
 """
@@ -158,7 +158,8 @@ def _keyed(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _key(table: DataFrame, id_col: str, text_col: str) -> Column:
-    return table[id_col]
+    """Never null, and another one for each id and text."""
+    return F.xxhash64(table[id_col].isNull(), table[id_col], table[text_col].cast("string"))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -200,6 +200,17 @@ def test_benchmark_copies_with_one_inconsistent_value(spark):
     assert _leaked(spark, short, short.replace("2", "3"), short.replace("2", "3", 1)) == {0}
 
 
+def test_benchmark_leaks_without_ids(spark):
+    # Made-up questions.
+    first = "How many legs do three spiders and two beetles have when they sit together"
+    second = "Which of the four rivers that cross the old town is the longest one"
+    docs = spark.createDataFrame([(None, f"x {first}"), (None, "clean"), (1, second), (2, None), (None, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(3, first), (None, second)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in templates.benchmark_matches(docs, items).collect()} == {(None, 3), (1, None)}
+    left = templates.without_benchmark(docs, items).collect()
+    assert sorted(map(str, left)) == sorted(map(str, [r for r in docs.collect() if r.text in (None, "clean")]))
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é" * 500
     pages = [(1, None, long), (2, "http://a b/", long), (3, "u", None), (4, "u", ""), (5, "u", "small"), (6, "u", "small"),
