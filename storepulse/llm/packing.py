@@ -43,6 +43,8 @@ class ChunkTokenizer:
 
     The tokenizer never joins a character and white space that follows it, so
     a text's ids are those of its words, each taken with the space before it.
+    Texts with other white space or with an added token such as
+    ``<|endoftext|>`` are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -50,7 +52,7 @@ class ChunkTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.sizes = np.zeros(max(vocabulary.values()) + 2, np.int64)
         for token, k in vocabulary.items():
@@ -73,8 +75,11 @@ class ChunkTokenizer:
         for chunk in chunks.difference(spaced):  # at the beginning or end of a text
             self.cache[chunk] = self._encode(chunk).tobytes()
 
+    def _whole(self, text: bytes) -> bool:
+        return any(a in text for a in self.added) or not text.isascii() and _OTHER_SPACE.search(text) is not None
+
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
-        chunks = [None if t and not t.isascii() and _OTHER_SPACE.search(t) else _CHUNK.findall(t or b"") for t in texts]
+        chunks = [None if t and self._whole(t) else _CHUNK.findall(t or b"") for t in texts]
         if len(self.cache) > CACHED_CHUNKS:
             self.cache.clear()
         self._learn(set().union(*filter(None, chunks)).difference(self.cache))

@@ -25,7 +25,7 @@ def _text(n):
 
 SHARED = _text(60)
 TEXTS = [None, "", "  \n\t", "one", "ÉÉ 日本", SHARED, f"{_text(30)}\n{SHARED} {_text(9)}", f"{_text(20)} {SHARED}", _text(8000),
-         *[_text(40)] * 3, "echo " * 50, "  odd space \u0085 x", *[_text(_random.randrange(1, 90)) for _ in range(40)]]
+         *[_text(40)] * 3, "echo " * 50, "see <|endoftext|> here", "  odd space \u0085 x", *[_text(_random.randrange(1, 90)) for _ in range(40)]]
 # Rows carry columns named like the operators' own.
 SCHEMA = "doc_id long, text string, block int, score string, id int"
 
