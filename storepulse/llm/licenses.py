@@ -28,6 +28,15 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+
+def _gnu(name: str, version: str) -> str:
+    """The notice of a GNU licence, as a program's or library's files carry it."""
+    by = "as published by the free software foundation"
+    return ("[this program is] [this library is] free software you can redistribute it and or modify it under the terms"
+            f" [and conditions] of the gnu {name} public license"
+            f" {{{by} either version {version}|{by} version {version}|version {version} {by}}}")
+
+
 #: Notices as projects write them, and the licence each one grants.
 TEMPLATES = (
     ("{licensed|released|distributed} under the [terms of the] mit license", "mit"),
@@ -38,11 +47,28 @@ TEMPLATES = (
      " [as published by the free software foundation] [either] version 3", "gpl-3"),
     ("this <4> is {licensed|released|distributed} under the [terms of the] gnu general public license"
      " [as published by the free software foundation] [either] version 2", "gpl-2"),
-    ("this program is free software you can redistribute it and or modify it under the terms of the gnu general"
-     " public license as published by the free software foundation either version 3", "gpl-3"),
+    (_gnu("general", "3"), "gpl-3"),
+    (_gnu("general", "2"), "gpl-2"),
+    (_gnu("lesser general", "3"), "lgpl-3"),
+    (_gnu("lesser general", "2 1"), "lgpl-2.1"),
+    (_gnu("lesser general", "2 of the license"), "lgpl-2"),
+    (_gnu("library general", "2"), "lgpl-2"),
+    (_gnu("affero general", "3"), "agpl-3"),
+    ("permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby"
+     " granted provided that the above copyright notice and this permission notice appear in all copies", "isc"),
+    ("to the extent possible under law <8> {has|have} {waived|dedicated} all copyright and related {or|and}"
+     " neighboring rights to", "cc0"),
+    ("this is free and unencumbered software released into the public domain", "unlicense"),
+    ("distributed under the boost software license version 1 0", "bsl-1"),
+    ("made available under the terms of the eclipse public license {v1 0|v 1 0|1 0|version 1 0}", "epl-1"),
+    ("made available under the terms of the eclipse public license {v2 0|v 2 0|2 0|version 2 0}", "epl-2"),
+    ("this software is provided as is without any express or implied warranty in no event will the authors be held"
+     " liable for any damages arising from the use of this software", "zlib"),
+    ("licensed under {a|the} creative commons attribution {4 0|3 0|2 5|2 0} <2> {license|licence}", "cc-by"),
+    ("licensed under {a|the} creative commons attribution {sharealike|share alike} <4> {license|licence}", "cc-by-sa"),
     ("{licensed|released|distributed} under [a] [the] [creative commons] cc by nc [4 0]", "cc-by-nc"),
     ("{licensed|released|distributed} under [a] [the] [creative commons] cc by sa [4 0]", "cc-by-sa"),
-    ("licensed under {a|the} creative commons attribution noncommercial <2> {license|licence}", "cc-by-nc"),
+    ("licensed under {a|the} creative commons attribution noncommercial <4> {license|licence}", "cc-by-nc"),
     ("redistribution and use in source and binary forms with or without modification are permitted provided that"
      " the following conditions are met", "bsd"),
     ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl-2"),
@@ -89,7 +115,8 @@ class TokenAutomaton:
 
     def _words(self, state: int, wording: list[str], stop: int) -> None:
         for word in wording:
-            after = self._state()
+            # Wordings that begin alike share their first states.
+            after = self.reads[state].get(word.encode()) or self._state()
             self.reads[state][word.encode()] = after
             state = after
         self.skips[state].add(stop)

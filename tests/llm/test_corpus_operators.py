@@ -146,6 +146,40 @@ def test_license_templates():
     assert licenses.scan(None) == (0, 0, None, None, "", "", 0.0)
 
 
+GNU = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License"
+       " as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+
+
+@pytest.mark.parametrize("label, notice", [
+    ("gpl-2", GNU.format("program", "General", "2")),
+    ("gpl-2", GNU.format("program", "General", "2").replace("either ", "")),
+    ("gpl-3", GNU.format("program", "General", "3")),
+    ("lgpl-2", GNU.format("library", "Library General", "2")),
+    ("lgpl-2", GNU.format("library", "Lesser General", "2")),
+    ("lgpl-2.1", GNU.format("library", "Lesser General", "2.1")),
+    ("lgpl-3", GNU.format("program", "Lesser General", "3")),
+    ("agpl-3", GNU.format("program", "Affero General", "3")),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+            " granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("cc0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights"
+            " to this software to the public domain worldwide."),
+    ("cc0", "To the extent possible under law, Jane Doe has waived all copyright and related or neighboring rights to this work."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("bsl-1", "Distributed under the Boost Software License, Version 1.0."),
+    ("epl-1", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+              " v1.0 which accompanies this distribution"),
+    ("epl-2", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+              " 2.0 which is available at"),
+    ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be"
+             " held liable for any damages arising from the use of this software."),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+])
+def test_license_notices_as_projects_write_them(label, notice):
+    assert licenses.scan(notice.encode())[5] == label
+
+
 def test_licenses_of_all_rows(docs, nothing):
     assert licenses.license_notices(docs).count() == len(TEXTS)
     assert licenses.license_notices(nothing).count() == 0
