@@ -5,8 +5,7 @@ keeps, with the columns of ``documents``; the last returns token sequences.
 ``run`` writes every stage's result to the checkpoint folder, so that a lost
 executor costs one stage at most.
 
-Rows with equal ids count as one document; rows without an id are told apart
-by their texts.
+Ids may be missing or repeated; of rows with equal texts one stays.
 """
 
 from __future__ import annotations
@@ -24,10 +23,12 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates."""
-    key = F.coalesce("doc_id", F.xxhash64("text"))
-    groups = simhash.near_duplicates(docs.select(key.alias("key"), "text"), "key", shingle_words=3, max_bits=3)
-    copies = groups.where("key <> component_id").select("key").distinct()
-    return docs.join(copies, key == copies["key"], "left_anti")
+    # Ids may be missing or repeated, so rows are told apart by a number, written so that it stays the same.
+    rows = materialize(docs.withColumn("row_no", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_no")
+    groups = simhash.near_duplicates(rows.select(key.alias("key"), "text"), "key", shingle_words=3, max_bits=3)
+    copies = groups.where("key.row_no <> component_id.row_no").select(F.col("key.row_no").alias("copy"))
+    return rows.join(copies, rows["row_no"] == copies["copy"], "left_anti").drop("row_no")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

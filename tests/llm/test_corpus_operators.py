@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from storepulse.llm import (language, licenses, ngram_model, packing, passages, quality, repetition, simhash,
                             templates, warc)
 
@@ -68,6 +69,12 @@ def test_near_duplicates_equal_brute_force(docs, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_stays_of_copies_with_equal_or_missing_ids(spark):
+    rows = [(1, TEXTS[8]), (1, TEXTS[8]), (None, SHARED), (None, SHARED), (None, None), (3, ""), (42, TEXTS[9])]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, left)) == Counter([rows[0], rows[2], rows[5], rows[6]])
+
+
 def test_bucket_links_connect_long_chains():
     chain = np.array([(1 << k) - 1 for k in range(0, 60, 3)], np.uint64)
     assert len(simhash.bucket_links(chain)) == len(chain) - 1
