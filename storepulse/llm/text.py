@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 4 << 20  # of text handled at once; a longer text is a slice of its own
+HASH_BYTES = 256 << 10  # of text whose words are hashed at once, in several arrays of 8 bytes a byte
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -86,8 +87,8 @@ def find_words(texts: list[bytes | None]) -> Words:
     start, end = edges[::2], edges[1::2]
     hashes = np.empty(len(start), np.uint64)
     at = 0
-    while at < len(start):  # prefix sums over a few megabytes at a time
-        to = max(at + 1, int(np.searchsorted(end, start[at] + SLICE_BYTES, "right")))
+    while at < len(start):
+        to = max(at + 1, int(np.searchsorted(end, start[at] + HASH_BYTES, "right")))
         lo = start[at]
         hashes[at:to] = _run_hashes(_VALUES[raw[lo:end[to - 1]]], start[at:to] - lo, end[at:to] - lo)
         at = to
