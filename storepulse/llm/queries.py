@@ -1,15 +1,19 @@
 """The corpus operators with production settings, as functions of
 ``(spark, tables_dir)`` over the parquet tables ``documents``, ``labels``,
-``benchmark`` and ``pages``."""
+``benchmark``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from storepulse.llm import language, licenses, ngram_model, packing, passages, quality, repetition, simhash, templates, warc
+from storepulse.llm import (centroids, language, licenses, ngram_model, packing, passages, quality, repetition, resampling, simhash,
+                            templates, toxicity, warc)
 from storepulse.session import scratch_path
 
 ACCEPTED_QUALITY = 0.7
+TOXIC_FROM = 0.5
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,3 +81,28 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Web pages written to WARC archives and read back."""
     return warc.archive_round_trip(_table(spark, tables_dir, "pages"), scratch_path(spark, "archives"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's cluster out of 40, with the clusters' inertia and a digest of their centroids."""
+    found = centroids.cluster_vectors(_table(spark, tables_dir, "embeddings"), clusters=40, rounds=5, seed=2, dims=64, scale=256)
+    digests = spark.createDataFrame([(k, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for k, c in enumerate(found.centroids)],
+                                    "cluster int, centroid_sha256 string")
+    # An inertia beyond a long is null.
+    inertia = found.rows.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
+    total = found.rows.agg(F.try_sum("distance")).first()[0]
+    return (found.rows.join(F.broadcast(inertia.join(digests, "cluster")), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity score, learned from four fifths of the labelled documents."""
+    docs = _table(spark, tables_dir, "documents")
+    model = toxicity.learn_toxicity(docs, _table(spark, tables_dir, "labels").where(_fold(5) != 0))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarter of the documents drawn for their likeness to the benchmark's texts, in order."""
+    return resampling.draw_texts(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -104,6 +104,12 @@ def equal_groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.concatenate([[False], ordered[1:] == ordered[:-1]])[:len(keys)]
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys in order, by sorting, which is faster than numpy's hashing."""
+    keys = np.sort(keys)
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]]
+
+
 def covered(n: int, at: np.ndarray, size: int) -> np.ndarray:
     """Which of n words lie in a run of ``size`` words that begins at one of ``at``."""
     change = np.zeros(n + 1, np.int32)
