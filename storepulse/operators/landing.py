@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from storepulse.operators.lines import reject_malformed_lines
 
-# Export date in a landing path: landing/<yyyy-MM-dd>/<file>.
-_EXPORT_DATE = r"(?:^|/)(\d{4}-\d{2}-\d{2})/[^/]+$"
+# Folders of a landing path that may be dates: landing/<yyyy-MM-dd>/.../<file>.
+_DATE_FOLDER = r"(?:^|/)(\d{4}-\d{2}-\d{2})(?=/)"
 
 
 def _utc_date(ts):
@@ -21,8 +21,9 @@ def _utc_date(ts):
 
 
 def export_date(file_name: str) -> Column:
-    """The date of the folder that holds a landed file; NULL if it isn't a real date."""
-    return F.try_to_date(F.regexp_extract(file_name, _EXPORT_DATE, 1), "yyyy-MM-dd")
+    """The real date that names a folder in a landed file's path, the innermost of several; NULL if there is none."""
+    dates = F.transform(F.regexp_extract_all(file_name, F.lit(_DATE_FOLDER), F.lit(1)), lambda d: F.try_to_date(d, "yyyy-MM-dd"))
+    return F.get(F.reverse(F.array_compact(dates)), F.lit(0))
 
 
 def late_landed_files(lines: DataFrame, min_days: int = 2) -> DataFrame:

@@ -37,12 +37,12 @@ def merge_category_summaries(summaries: DataFrame, keys=("category",)) -> DataFr
     return finish_pricing(merged)
 
 
-def review_summary_by_file(review_lines: DataFrame, valid_by: str = "polarity") -> DataFrame:
+def review_summary_by_file(review_lines: DataFrame, valid_by: str = "polarity", keys=("file_name", "app")) -> DataFrame:
     """(file_name, app, valid_reviews, polarity_sum) per file and trimmed app
-    among its review lines; 0 and 0 when none is valid."""
+    (or other ``keys``) among its review lines; 0 and 0 when none is valid."""
     df = review_lines.withColumn("polarity", parse_polarity("sentiment_polarity"))
     valid = review_is_valid(valid_by)
-    return df.groupBy("file_name", "app").agg(
+    return df.groupBy(*keys).agg(
         F.count_if(valid).alias("valid_reviews"),
         F.coalesce(F.sum(F.when(valid, F.col("polarity"))),
                    F.lit(0)).cast(POLARITY_SUM_TYPE).alias("polarity_sum"))

@@ -246,8 +246,9 @@ def _landed_lines(spark, d):
 
 
 def _upsert_by_day(spark, tables_dir, upsert, read, empty):
-    """Merge the oldest landing day, then every day (the oldest is skipped
-    as already merged), then the oldest again (a no-op), into a new store."""
+    """Merge the oldest landing day, then every day (the oldest is skipped as
+    already merged), then the oldest again (a no-op), into a new store. Every
+    day is a batch of its own."""
     lines = _landed_lines(spark, tables_dir)
     store = scratch_path(spark, "summary-store")
     days = upserts.landed_days(lines)

@@ -1,22 +1,24 @@
 """Stored summaries kept current by merging each day's landed files.
 
 Landed lines are batched by the UTC day of ``arrived_at``. Each batch is
-summarised (counts and exact sums per key) and merged into the stored
-summary by key: existing keys add up, new keys are inserted, means are
-recomputed from the sums. Merged days are recorded with the summary, so a
-day already merged is skipped. Sums are associative, so merging days one by
-one or several at once gives the same table.
+summarised on its own (counts and exact sums per key) and merged into the
+stored summary by key, oldest day first: existing keys add up, new keys are
+inserted, means are recomputed from the sums. Every day is recorded as a batch
+of its own, with its number and how many keys it inserted and updated, so a
+day already merged is skipped. The lines of all days that are due are read in
+one pass, however many days there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from storepulse.operators import lines as line_ops
 from storepulse.operators.pricing import finish_pricing, pricing_measures
 from storepulse.operators.reviews import with_mean_polarity
 from storepulse.operators.summaries import priced_app_lines, review_summary_by_file
 from storepulse.schemas import POLARITY_SUM_TYPE, PRICE_SUM_TYPE
+from storepulse.session import materialize
 from storepulse.sources import summary_store
 
 CATEGORY_COLUMNS = ("category", "free_apps", "paid_apps", "priced_apps", "price_sum", "avg_paid_price")
@@ -36,10 +38,10 @@ def landed_days(lines: DataFrame) -> list[str]:
 
 # Category pricing state.
 
-def category_state(lines: DataFrame) -> DataFrame:
-    """Mergeable pricing state per category of a batch of lines."""
-    app_lines = line_ops.ingest_app_lines(lines.select("file_name", "value"))
-    return priced_app_lines(app_lines).groupBy("category").agg(*pricing_measures())
+def category_state(lines: DataFrame, *batch: str) -> DataFrame:
+    """Mergeable pricing state per category (and per value of the columns ``batch``) of some lines."""
+    app_lines = line_ops.ingest_app_lines(lines.select(*batch, "file_name", "value"))
+    return priced_app_lines(app_lines).groupBy(*batch, "category").agg(*pricing_measures())
 
 
 def merge_category_state(states: DataFrame) -> DataFrame:
@@ -58,25 +60,25 @@ def category_view(state: DataFrame) -> DataFrame:
 # Per-app review state. Apps seen only in app lines are kept for their
 # category; the view shows apps that have review lines.
 
-def review_state(lines: DataFrame, content_rating: str = "Everyone") -> DataFrame:
-    """Mergeable per-app state of a batch of lines: review lines, valid
-    count, polarity sum and least qualifying category."""
-    keyed = lines.select("file_name", "value")
-    reviews = review_summary_by_file(line_ops.ingest_review_lines(keyed)).select(
-        "app", F.lit(1).cast("bigint").alias("review_groups"), "valid_reviews", "polarity_sum",
+def review_state(lines: DataFrame, *batch: str, content_rating: str = "Everyone") -> DataFrame:
+    """Mergeable per-app state of some lines (and per value of the columns
+    ``batch``): review lines, valid count, polarity sum and least qualifying category."""
+    keyed = lines.select(*batch, "file_name", "value")
+    reviews = review_summary_by_file(line_ops.ingest_review_lines(keyed), keys=(*batch, "app")).select(
+        *batch, "app", F.lit(1).cast("bigint").alias("review_groups"), "valid_reviews", "polarity_sum",
         F.lit(None).cast("string").alias("category"))
     apps = (line_ops.ingest_app_lines(keyed)
             .filter(F.col("app").isNotNull() & (F.col("content_rating") == F.lit(content_rating))
                     & F.col("category").isNotNull() & (F.col("category") != ""))
-            .select("app", F.lit(0).cast("bigint").alias("review_groups"),
+            .select(*batch, "app", F.lit(0).cast("bigint").alias("review_groups"),
                     F.lit(0).cast("bigint").alias("valid_reviews"),
                     F.lit(0).cast(POLARITY_SUM_TYPE).alias("polarity_sum"), "category"))
-    return merge_review_state(reviews.unionByName(apps))
+    return merge_review_state(reviews.unionByName(apps), *batch)
 
 
-def merge_review_state(states: DataFrame) -> DataFrame:
+def merge_review_state(states: DataFrame, *batch: str) -> DataFrame:
     """Sum per-app states; keep the least category seen."""
-    return states.groupBy("app").agg(
+    return states.groupBy(*batch, "app").agg(
         F.min("category").alias("category"),
         F.sum("review_groups").alias("review_groups"),
         F.sum("valid_reviews").alias("valid_reviews"),
@@ -88,13 +90,28 @@ def review_view(state: DataFrame) -> DataFrame:
     return with_mean_polarity(state.filter(F.col("review_groups") > 0)).select(*REVIEW_COLUMNS)
 
 
-def merge_days(spark: SparkSession, lines: DataFrame, store_dir: str, days, state, merge) -> bool:
-    """Merge the landed lines of ``days`` not merged yet into the store.
+def _batches(spark: SparkSession, store_dir: str, by_day: DataFrame, key: str, pending: list[str], merged: int) -> DataFrame:
+    """A record for each day of ``pending``: a key counts as inserted on the first day that has it."""
+    keys = by_day.select("day", key)
+    stored = summary_store.read_summary(spark, store_dir)
+    if stored is not None:
+        keys = keys.unionByName(stored.select(F.lit("").alias("day"), key))  # before any day
+    first = F.min("day").over(Window.partitionBy(key))
+    counts = keys.select("day", (first == F.col("day")).alias("new")).groupBy("day").agg(
+        F.count_if("new").alias("inserted"), F.count_if(~F.col("new")).alias("updated"))
+    days = spark.createDataFrame([(day, merged + n) for n, day in enumerate(pending, 1)], "day string, batch bigint")
+    return days.join(counts, "day", "left").select(
+        F.col("day").alias("tag"), "batch", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("inserted", "updated")])
+
+
+def merge_days(spark: SparkSession, lines: DataFrame, store_dir: str, days, state, merge, key: str) -> bool:
+    """Merge the landed lines of ``days`` not merged yet into the store, a batch for each day.
 
     Returns True when a new version was written, False when every day was
     already merged.
     """
-    pending = sorted(set(days) - summary_store.merged_tags(spark, store_dir))
+    merged = summary_store.merged_tags(spark, store_dir)
+    pending = sorted(set(days) - merged)
     if not pending:
         return False
     # A range on arrived_at reaches the scan (row groups outside it are
@@ -102,19 +119,21 @@ def merge_days(spark: SparkSession, lines: DataFrame, store_dir: str, days, stat
     first = F.lit(f"{pending[0]}T00:00:00Z").cast("timestamp")
     after = F.lit(f"{pending[-1]}T00:00:00Z").cast("timestamp") + F.expr("INTERVAL 1 DAY")
     in_range = (F.col("arrived_at") >= first) & (F.col("arrived_at") < after)
-    batch = landing_day(lines.filter(in_range)).filter(F.col("day").isin(pending))
-    summary_store.merge_into(spark, store_dir, state(batch), pending, merge)
+    due = landing_day(lines.filter(in_range)).filter(F.col("day").isin(pending))
+    by_day = materialize(state(due, "day"), "day-summaries")
+    batches = _batches(spark, store_dir, by_day, key, pending, len(merged))
+    summary_store.merge_into(spark, store_dir, by_day, batches, merge)
     return True
 
 
 def upsert_category_days(spark: SparkSession, lines: DataFrame, store_dir: str, days) -> bool:
     """Merge the given landing days into the stored category summary."""
-    return merge_days(spark, lines, store_dir, days, category_state, merge_category_state)
+    return merge_days(spark, lines, store_dir, days, category_state, merge_category_state, "category")
 
 
 def upsert_review_days(spark: SparkSession, lines: DataFrame, store_dir: str, days) -> bool:
     """Merge the given landing days into the stored per-app review summary."""
-    return merge_days(spark, lines, store_dir, days, review_state, merge_review_state)
+    return merge_days(spark, lines, store_dir, days, review_state, merge_review_state, "app")
 
 
 def read_category_summary(spark: SparkSession, store_dir: str) -> DataFrame:

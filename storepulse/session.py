@@ -36,20 +36,20 @@ def build_session(master: str | None = None, app_name: str = "storepulse",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables, stores and stream state.
 
-    On a cluster it must be set, since every executor has to reach it. In
-    local mode a fresh temporary folder is taken and set when it is missing.
+    It is the one that ``spark.checkpoint.dir`` names, or else the one given
+    to ``SparkContext.setCheckpointDir``. On a cluster one of them must be set,
+    since every executor has to reach it; in local mode a fresh temporary
+    folder is taken when neither is.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    if context.getCheckpointDir() is None:
+        if not root and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="storepulse-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="storepulse-checkpoints-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -1,8 +1,9 @@
 """A stored summary table updated by merges, with a log of what was merged.
 
 Without a transactional table format, each merge writes a new version
-directory ``v<N>`` holding the full summary (``summary/``) and the tags
-merged so far (``tags/``: days, micro-batch ids). A version is complete
+directory ``v<N>`` holding the full summary (``summary/``) and one row for
+each batch merged so far (``tags/``: its tag, its number, and how many keys it
+inserted and updated). A version is complete
 once its ``tags/_SUCCESS`` exists; readers take the highest complete one.
 Writing version N+1 never touches version N, so a failed merge leaves the
 previous state readable, and re-running a merge for the same version number
@@ -11,11 +12,14 @@ rewrites the same content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.sources.paths import hadoop_path
 
 
+BATCH_DDL = "tag string, batch bigint, inserted bigint, updated bigint"
+
+
 def _version_dir(store_dir: str, version: int) -> str:
     return f"{store_dir.rstrip('/')}/v{version:010d}"
 
@@ -52,18 +56,17 @@ def read_summary(spark: SparkSession, store_dir: str) -> DataFrame | None:
     return spark.read.parquet(f"{_version_dir(store_dir, version)}/summary")
 
 
-def merged_tags(spark: SparkSession, store_dir: str) -> set[str]:
-    """Tags merged into the current version (a handful of days or batch ids)."""
+def merged_batches(spark: SparkSession, store_dir: str) -> DataFrame:
+    """(tag, batch, inserted, updated) of every batch merged into the current version."""
     version = latest_version(spark, store_dir)
     if version is None:
-        return set()
-    rows = spark.read.parquet(f"{_version_dir(store_dir, version)}/tags").collect()
-    return {r["tag"] for r in rows}
+        return spark.createDataFrame([], BATCH_DDL)
+    return spark.read.schema(BATCH_DDL).parquet(f"{_version_dir(store_dir, version)}/tags")
 
 
-def _tag_frame(spark: SparkSession, tags) -> DataFrame:
-    return spark.createDataFrame([(t,) for t in sorted(tags)],
-                                 T.StructType([T.StructField("tag", T.StringType())]))
+def merged_tags(spark: SparkSession, store_dir: str) -> set[str]:
+    """Tags merged into the current version (one short string a batch)."""
+    return {r["tag"] for r in merged_batches(spark, store_dir).select("tag").collect()}
 
 
 def commit(spark: SparkSession, store_dir: str, summary: DataFrame, tags: DataFrame,
@@ -74,23 +77,23 @@ def commit(spark: SparkSession, store_dir: str, summary: DataFrame, tags: DataFr
     tags.coalesce(1).write.mode("overwrite").parquet(f"{target}/tags")
 
 
-def merge_into(spark: SparkSession, store_dir: str, batch_summary: DataFrame, new_tags=(),
+def merge_into(spark: SparkSession, store_dir: str, batch_summary: DataFrame, batches: DataFrame | None = None,
                merge=None, version: int | None = None) -> int:
-    """Merge ``batch_summary`` into the store and record ``new_tags``.
+    """Merge ``batch_summary`` into the store and record its ``batches``.
 
     ``merge`` turns the union of the current summary and the batch summary
     into the new summary (a ``groupBy`` of sums). ``version`` defaults to
     the next number; a stream passes its batch id, which already makes a
-    re-run batch rewrite its own version, and records no tags. Returns the
+    re-run batch rewrite its own version, and records no batches. Returns the
     version written.
     """
     if version is None:
         version = next_version(spark, store_dir)
-    added = _tag_frame(spark, new_tags)
+    added = spark.createDataFrame([], BATCH_DDL) if batches is None else batches
     if version > 0:
         previous = _version_dir(store_dir, version - 1)
         current = spark.read.parquet(f"{previous}/summary")
-        tags = spark.read.parquet(f"{previous}/tags").unionByName(added).distinct()
+        tags = spark.read.schema(BATCH_DDL).parquet(f"{previous}/tags").unionByName(added)
         combined = current.unionByName(batch_summary.select(*current.columns))
     else:
         tags = added
@@ -110,7 +113,7 @@ def drop_version(spark: SparkSession, store_dir: str, version: int) -> None:
 def replace_version(spark: SparkSession, store_dir: str, summary: DataFrame, version: int) -> None:
     """Write ``summary`` as version ``version`` with no tags (a stream's
     full result for one batch)."""
-    commit(spark, store_dir, summary, _tag_frame(spark, ()), version)
+    commit(spark, store_dir, summary, spark.createDataFrame([], BATCH_DDL), version)
 
 
 class RunVersions:

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -25,8 +24,6 @@ def spark():
         extra={"spark.sql.autoBroadcastJoinThreshold": "-1",
                "spark.default.parallelism": "4"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="storepulse-test-"))
     yield session
 
 

@@ -6,11 +6,13 @@ header, a shifted line, an empty last field and label/polarity conflicts.
 """
 
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.operators import pricing, sentiment, text_reports
+from storepulse.operators import landing, pricing, sentiment, text_reports
 from storepulse.plans import jobs
 from storepulse.sources import number_lines, read_export_folder
 
@@ -247,3 +249,23 @@ def test_empty_folder_gives_empty_reports(spark, tmp_path):
     staged = {r.written_table: r.row_count for r in
               jobs.stage_export_lines(spark, folder, str(tmp_path / "staged")).collect()}
     assert staged == {"apps": 0, "reviews": 0, "rejects": 0}
+
+
+def test_job_runs_on_a_plain_installation(tmp_path):
+    """A fresh process without any Spark settings runs a job with two paths."""
+    folder, out = tmp_path / "in", tmp_path / "out"
+    folder.mkdir()
+    (tmp_path / "conf").mkdir()
+    (folder / "a.csv").write_text("App,TOOLS,4,1,1M,1+,Free,0,Everyone,T,x,1,4\n")
+    code = ("import sys; from storepulse.session import build_session, materialize; from storepulse.plans import jobs;"
+            "spark = build_session('local[2]'); jobs.category_price_job(spark, *sys.argv[1:]); materialize(spark.range(3), 'numbers')")
+    env = {**os.environ, "SPARK_CONF_DIR": str(tmp_path / "conf"), "PYTHONPATH": os.pathsep.join(sys.path)}
+    subprocess.run([sys.executable, "-c", code, str(folder), str(out)], env=env, check=True, timeout=120)
+    assert "".join(p.read_text() for p in out.glob("part-*")) == "TOOLS\t1, 0, 0.00\n"
+
+
+def test_date_folders_anywhere_in_a_path(spark):
+    paths = {"landing/2018-05-01/a.csv": "2018-05-01", "landing/2018-05-01/eu/a.csv": "2018-05-01", "2018-05-01/2018-05-02/a.csv": "2018-05-02",
+             "2018-05-01/2018-13-01/a.csv": "2018-05-01", "x/2018-02-30/a.csv": None, "x/2018-05-01.csv": None, "x2018-05-01/a.csv": None}
+    rows = spark.createDataFrame([(p,) for p in paths], "file_name string").select("file_name", landing.export_date("file_name").alias("d"))
+    assert {r.file_name: r.d and str(r.d) for r in rows.collect()} == paths

@@ -31,6 +31,21 @@ def test_upsert_day_by_day_equals_merge_and_skips_repeats(spark, data_root, tmp_
     assert rows_of(got) == rows_of(tables.merge_category_summaries(spark, d))
 
 
+def test_every_landing_day_is_a_batch(spark, tmp_path):
+    def line(day, category):
+        return "f.csv", 1, f"App,{category},4,1,1M,1+,Free,0,Everyone,T,x,1,4", f"2018-05-{day:02} 10:00:00"
+
+    landed = [line(3, "B"), line(1, "A"), line(3, "A"), line(4, "A"), line(9, "C"), ("f.csv", 1, "", "2018-05-05 01:00:00")]
+    lines = spark.createDataFrame(landed, "file_name string, line_no long, value string, arrived_at string").withColumn(
+        "arrived_at", F.to_timestamp("arrived_at"))
+    store = str(tmp_path / "cat")
+    upserts.upsert_category_days(spark, lines, store, upserts.landed_days(lines)[:2])
+    upserts.upsert_category_days(spark, lines, store, upserts.landed_days(lines))
+    assert sorted(map(tuple, summary_store.merged_batches(spark, store).collect())) == [
+        ("2018-05-01", 1, 1, 0), ("2018-05-03", 2, 1, 1), ("2018-05-04", 3, 0, 1), ("2018-05-05", 4, 0, 0), ("2018-05-09", 5, 1, 0)]
+    assert {r.category: r.free_apps for r in upserts.read_category_summary(spark, store).collect()} == {"A": 3, "B": 1, "C": 1}
+
+
 def test_a_copy_landing_later_adds_nothing(spark, data_root, tmp_path):
     d = f"{data_root}/sf0.001"
     raw = read_table(spark, d, "export_lines")
