@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from storepulse.functions import csv_line
 from storepulse.operators import flights as flight_ops
 from storepulse.operators import lines as line_ops
-from storepulse.operators import listing_history, pricing, sentiment, text_reports
+from storepulse.operators import category_standing, listing_history, pricing, sentiment, text_reports
+from storepulse.operators.reviews import review_totals
 from storepulse.schemas import APP_COLUMNS, APP_HEADER, FLIGHT_SCHEMA, REVIEW_COLUMNS, REVIEW_HEADER
 from storepulse.sources import number_lines, read_export_folder, read_report_lines, write_report
 from storepulse.sources.paths import path_exists
@@ -150,6 +151,37 @@ def current_catalogue_job(spark: SparkSession, input_dir: str, output_dir: str,
     return spark.read.parquet(output_dir)
 
 
+def category_sentiment_history_job(spark: SparkSession, input_dir: str, output_dir: str,
+                                   rejects_dir: str | None = None, replace: bool = False) -> DataFrame:
+    """Each category's review sentiment month by month, with every review under
+    the category that its app had when it was exported. Written as parquet at
+    ``output_dir`` and read back; malformed lines go to the rejects table."""
+    rejects = _check_outputs(spark, input_dir, output_dir, rejects_dir, replace)
+    lines = read_export_folder(spark, input_dir)
+    versions = listing_history.catalogue_history(line_ops.ingest_app_lines(lines), ("block_start", "row_id"))
+    reviews = line_ops.ingest_review_lines(lines.select("file_name", "value"))
+    history = category_standing.category_sentiment_history(reviews, versions)
+    history.write.mode("overwrite" if replace else "errorifexists").parquet(output_dir)
+    write_rejects(lines, rejects, replace=replace)
+    return spark.read.parquet(output_dir)
+
+
+def app_scorecard_job(spark: SparkSession, input_dir: str, output_dir: str,
+                      rejects_dir: str | None = None, replace: bool = False) -> DataFrame:
+    """How each app's installs, stars and review sentiment stand within its
+    category, written as parquet at ``output_dir`` and read back. Malformed
+    lines and app lines without a name go to the rejects table."""
+    rejects = _check_outputs(spark, input_dir, output_dir, rejects_dir, replace)
+    mode = "overwrite" if replace else "errorifexists"
+    lines = read_export_folder(spark, input_dir)
+    catalogue = listing_history.current_catalogue(line_ops.ingest_app_lines(lines), ("block_start", "row_id"))
+    totals = review_totals(line_ops.ingest_review_lines(lines.select("file_name", "value")), trim=False)
+    category_standing.app_scorecard(catalogue, totals).write.mode(mode).parquet(output_dir)
+    aside = number_lines(lines, line_ops.set_aside_app_lines(lines))
+    aside.select("file_name", "line_no", "value", "reason").write.mode(mode).parquet(rejects)
+    return spark.read.parquet(output_dir)
+
+
 def csv_export_job(spark: SparkSession, apps: DataFrame, reviews: DataFrame, output_dir: str) -> DataFrame:
     """Write both tables as CSV files that the folder jobs can read back.
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.operators import catalogue, flights, landing, lines, listing_history, pricing
+from storepulse.functions import trim_control
+from storepulse.operators import catalogue, delay_patterns, flights, landing, lines, listing_history, name_matching, pricing
 from storepulse.operators import review_insights, reviews, sentiment, summaries, text_reports
 from storepulse.plans import jobs, upserts
 from storepulse.session import scratch_path
@@ -139,6 +140,12 @@ def reconcile_review_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review_insights.reconcile_review_apps(_apps(spark, tables_dir), _reviews(spark, tables_dir))
 
 
+def misspelt_review_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lost = reconcile_review_apps(spark, tables_dir).where("catalogue_app is null")
+    names = _apps(spark, tables_dir).select(trim_control("app").alias("listed"))
+    return name_matching.misspelt_review_apps(lost, names)
+
+
 def complaint_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review_insights.complaint_words(_apps(spark, tables_dir), _reviews(spark, tables_dir))
 
@@ -163,6 +170,14 @@ def airport_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flights.airport_delay_trend(_flights(spark, tables_dir))
 
 
+def airport_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delay_patterns.airport_delay_percentiles(_flights(spark, tables_dir))
+
+
+def airport_delay_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delay_patterns.airport_delay_shifts(airport_delay_trend(spark, tables_dir))
+
+
 def airport_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flights.airport_delay_report(_flights(spark, tables_dir))
 
