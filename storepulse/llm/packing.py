@@ -109,9 +109,11 @@ class Piece:
     def __len__(self) -> int:
         return len(self.ids) // 4
 
+    def part(self, first: int, stop: int) -> Piece:
+        return Piece(self.doc, self.ids[4 * first:4 * stop], self.start + first, self.doc_tokens)
+
     def cut(self, length: int) -> tuple[Piece, Piece]:
-        return (Piece(self.doc, self.ids[:4 * length], self.start, self.doc_tokens),
-                Piece(self.doc, self.ids[4 * length:], self.start + length, self.doc_tokens))
+        return self.part(0, length), self.part(length, len(self))
 
 
 @dataclass
@@ -126,10 +128,10 @@ class Packer:
 
     def add(self, piece: Piece) -> Iterator[list[Piece]]:
         """Route a text's tokens; yields the whole windows that it fills alone."""
-        while len(piece) >= self.tiers[0]:
-            window, piece = piece.cut(self.tiers[0])
-            yield [window]
-        self._route(piece)
+        size, whole = self.tiers[0], len(piece) - len(piece) % self.tiers[0]
+        for at in range(0, whole, size):
+            yield [piece.part(at, at + size)]
+        self._route(piece.part(whole, len(piece)))
 
     def _route(self, piece: Piece) -> None:
         if len(piece):

@@ -5,14 +5,14 @@
    phrases marked in one text only can't belong to a shared run.
 2. Runs around recurring phrases are confirmed: the corpus answers which text
    with the smallest id holds each of them.
-3. Each block of texts compiles the recurring phrases that it meets into an
-   Aho-Corasick automaton over words, and streams its texts through it. Where
-   a phrase occurs, the runs around it are checked against the confirmed ones,
-   and the words of those that an earlier text holds are removed.
+3. Each block of texts compiles the confirmed runs that cover its repeated
+   passages into Aho-Corasick automata over words, each with the text that
+   holds it first, and streams all its texts through them. Wherever a run
+   occurs in a later text than that one, its words are removed.
 
-An automaton holds phrases of one block of a few megabytes, so its size is
-bounded however large the corpus or a group of copies is. Runs are told apart
-by 64-bit hashes.
+An automaton holds at most ``SHARD_RUNS`` runs of one block of a few megabytes,
+so its size is bounded however large the corpus or a group of copies is. Runs
+are confirmed by 64-bit hashes.
 
 Ids are integers; a null id counts as larger than any other. Rows with equal
 ids are not earlier than one another and keep what they share. Null, empty
@@ -26,7 +26,7 @@ from collections.abc import Sequence
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from storepulse.llm.blocks import (PACKED, in_blocks, joined, look_up, pack_keys, packed, segment_bits, text_bytes,
                                    texts_of, unpack)
@@ -35,6 +35,7 @@ from storepulse.llm.text import Words, covered, find_words
 WINDOW = 13
 PHRASE = 5
 LETTERS = 4  # characters that spell a word for the automaton
+SHARD_RUNS = 1 << 14  # compiled into one automaton
 NO_ID = 2**63 - 1
 
 
@@ -128,35 +129,44 @@ def _spelled(words: Words) -> str:
     return parts.tobytes().decode("ascii")
 
 
-def phrase_places(words: Words, phrases: np.ndarray) -> np.ndarray:
-    """First words of every occurrence of the phrases that begin at the words ``phrases``.
-    Words that are spelled alike, which is rare, can add places but not hide any."""
-    text, automaton = _spelled(words), ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for phrase in {text[at:at + LETTERS * PHRASE] for at in (LETTERS * phrases).tolist()}:
-        automaton.add_word(phrase)
-    if not len(automaton):
-        return np.zeros(0, np.int64)
-    automaton.make_automaton()
-    return np.fromiter((end for end, _ in automaton.iter(text)), np.int64) // LETTERS - PHRASE + 1
+def run_places(words: Words, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words of every occurrence of the runs that begin at the words ``runs``, and which
+    of them each is."""
+    text, patterns = _spelled(words), {}
+    for k, at in enumerate((LETTERS * runs).tolist()):
+        patterns.setdefault(text[at:at + LETTERS * WINDOW], k)
+    patterns, found = list(patterns.items()), []
+    for lo in range(0, len(patterns), SHARD_RUNS):
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for pattern, k in patterns[lo:lo + SHARD_RUNS]:
+            automaton.add_word(pattern, k)
+        automaton.make_automaton()
+        found += automaton.iter(text)
+    ends, which = np.array(found, np.int64).reshape(-1, 2).T
+    places = (ends + 1) // LETTERS - WINDOW
+    inside = places + WINDOW <= words.first[np.searchsorted(words.first, places, "right")]  # not across two texts
+    return places[inside], which[inside]
 
 
 def repeated_words(words: Words, ids: np.ndarray, recurring: np.ndarray, runs: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Which words lie in a run that a text with a smaller id holds."""
-    removed = np.zeros(len(words.hash), bool)
-    if not len(runs) or not len(recurring):
-        return removed
+    """Which words lie in a run that a text with a smaller id holds. ``recurring`` are the recurring
+    phrases' keys, ``runs`` and ``owners`` the confirmed runs and the least ids that hold them."""
     order = np.argsort(runs)
     runs, owners = runs[order], owners[order]
-    marked = MarkedPhrases(words)
-    places = phrase_places(words, marked.at[look_up(recurring, marked.keys) < len(recurring)])
-    near = np.bincount(np.maximum(places - WINDOW + PHRASE, 0), minlength=len(removed) + 1)  # runs that hold a phrase
-    near -= np.bincount(places + 1, minlength=len(removed) + 1)
-    at, hashes = words.windows(WINDOW)
-    close = np.cumsum(near)[at] > 0
-    at, hashes = at[close], hashes[close]
-    found = look_up(runs, hashes)
+    id_at = lambda at: ids[np.searchsorted(words.first, at, "right") - 1]
+    at = MarkedPhrases(words).runs_with(recurring)
+    every, hashes = words.windows(WINDOW) if len(at) else (at, np.zeros(0, np.uint64))
+    found = look_up(runs, hashes[np.searchsorted(every, at)])
     at, found = at[found < len(runs)], found[found < len(runs)]
-    return covered(len(removed), at[owners[found] < ids[np.searchsorted(words.first, at, "right") - 1]], WINDOW)
+    later = owners[found] < id_at(at)
+    at, found = at[later], found[later]
+    # Of a passage of many runs, those that together cover it are enough.
+    begins = np.concatenate([[True], np.diff(at) != 1])[:len(at)]
+    ends = np.concatenate([begins[1:], [True]])[:len(at)]
+    steps = np.arange(len(at)) - np.maximum.accumulate(np.where(begins, np.arange(len(at)), 0))
+    cover = (steps % WINDOW == 0) | ends
+    places, which = run_places(words, at[cover])
+    return covered(len(words.hash), places[owners[found[cover]][which] < id_at(places)], WINDOW)
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = (),
@@ -212,8 +222,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .groupBy("segment").applyInArrow(_recurring, PACKED))
     runs = (blocked.groupBy("block").cogroup(phrases.groupBy("block")).applyInArrow(ask_runs, PACKED)
             .groupBy("segment").applyInArrow(_owners, PACKED))
-    row = f", row {schema['row'].dataType.simpleString()}" if carry else ""
-    result = blocked.groupBy("block").cogroup(phrases.union(runs).groupBy("block")).applyInArrow(
-        remove, f"id {schema['id'].dataType.simpleString()}, n_words long, n_removed long, left string{row}")
+    returned = T.StructType([T.StructField("id", schema["id"].dataType), T.StructField("n_words", T.LongType()),
+                             T.StructField("n_removed", T.LongType()), T.StructField("left", T.StringType()),
+                             *([schema["row"]] if carry else [])])
+    result = blocked.groupBy("block").cogroup(phrases.union(runs).groupBy("block")).applyInArrow(remove, returned)
     return result.select(F.col("id").alias(id_col), "n_words", "n_removed", F.col("left").alias("kept"),
                          *[F.col("row")[c].alias(c) for c in carry])

@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from storepulse.llm import (language, licenses, ngram_model, packing, passages, quality, repetition, simhash,
                             templates, warc)
+from storepulse.llm.text import find_words
 
 _random = random.Random(5)
 WORDS = ["river", "Stone", "élan", "of", "the", "cloud", "a", "lamp,", "north", "quiet.", "seven", "öl", "grass", "tin"]
@@ -75,6 +77,28 @@ def test_one_row_stays_of_copies_with_equal_or_missing_ids(spark):
     assert Counter(map(tuple, left)) == Counter([rows[0], rows[2], rows[5], rows[6]])
 
 
+def test_pipeline_stages_keep_clashing_columns(spark, tmp_path):
+    spark.createDataFrame([(1, "Which of the four rivers that cross the old town is the longest one here")], "item_id long, text string"
+                          ).write.parquet(str(tmp_path / "benchmark.parquet"))
+    schema = ("doc_id long, text string, n_chars long, n_words int not null, KEPT string, row_no int not null, id array<int> not null,"
+              " key string, label int, row int, component_id int, text_2 string")
+    texts = {1: _text(90), 4: None}
+    texts |= {2: texts[1], 3: _text(30) + "\n" + " ".join(texts[1].split()[:40]), 5: _text(30) + " which of the four rivers that cross"
+              " the old town is the longest one here", None: _text(50)}
+    rows = [(i, t, len(t or ""), 7, "k", 8, [9], "x", 1, 2, 3, "y") for i, t in texts.items()]
+    docs, kept = spark.createDataFrame(rows, schema), []
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        found = docs.collect()
+        assert docs.columns == [c.split()[0] for c in schema.split(", ")] and {str(r[3:]) for r in found} == {str(rows[0][3:])}
+        kept.append({r.doc_id: r.text for r in found})
+    assert [set(k) for k in kept] == [{1, 2, 3, 5, None}, {1, 3, 5, None}, {1, 3, 5, None}, {1, 3, None}]
+    assert kept[2][1] == texts[1] and kept[2][3] == texts[3].split("\n")[0] + "\n"
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == {1, 3, None}
+
+
 def test_bucket_links_connect_long_chains():
     chain = np.array([(1 << k) - 1 for k in range(0, 60, 3)], np.uint64)
     assert len(simhash.bucket_links(chain)) == len(chain) - 1
@@ -98,6 +122,14 @@ def test_passages_equal_brute_force(docs, nothing):
     assert passages.without_repeats(nothing).count() == 0
 
 
+def test_runs_are_found_by_any_number_of_automata(monkeypatch):
+    words = find_words([t and t.encode() for t in TEXTS])
+    runs = words.windows(passages.WINDOW)[0][::5]
+    whole = sorted(zip(*map(np.ndarray.tolist, passages.run_places(words, runs))))
+    monkeypatch.setattr(passages, "SHARD_RUNS", 300)
+    assert whole == sorted(zip(*map(np.ndarray.tolist, passages.run_places(words, runs)))) and len(whole) > len(runs)
+
+
 def test_language_model_scores(docs, nothing):
     rows = ngram_model.score_texts(docs.withColumn("training", F.col("doc_id") % 5 != 1), "training").collect()
     tokens = [[*(t or "").encode().translate(bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))).split(), b" "] for t in TEXTS]
@@ -145,6 +177,15 @@ def test_packing_round_trip(docs, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_packing_long_texts_takes_time_in_proportion():
+    packer, ids = packing.Packer(), np.arange(20_000_000, dtype="<u4").tobytes()
+    start = time.perf_counter()
+    pieces = [p for window in packer.add(packing.Piece(1, ids, 0, 20_000_000)) for p in window]
+    assert time.perf_counter() - start < 10
+    pieces += [p for window in packer.finish() for p in window]
+    assert b"".join(p.ids for p in sorted(pieces, key=lambda p: p.start)) == ids
+
+
 def test_license_templates():
     found = licenses.scan(b"Released under the terms of the MIT license. Apache License, Version 2")
     assert found[1:6] == (1, 8, 8, "apache-2", "apache-2,mit")
