@@ -24,19 +24,20 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates."""
     # Ids may be missing or repeated, so rows are told apart by a number, written so that it stays the same.
-    rows = materialize(docs.withColumn("row_no", F.monotonically_increasing_id()), "numbered-documents")
-    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_no")
-    groups = simhash.near_duplicates(rows.select(key.alias("key"), "text"), "key", shingle_words=3, max_bits=3)
+    rows = materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_no")), "numbered-documents")
+    key = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "row_no")
+    groups = simhash.near_duplicates(rows.select(key.alias("key"), F.col("row.text").alias("text")), "key", shingle_words=3, max_bits=3)
     copies = groups.where("key.row_no <> component_id.row_no").select(F.col("key.row_no").alias("copy"))
-    return rows.join(copies, rows["row_no"] == copies["copy"], "left_anti").drop("row_no")
+    return rows.join(copies, rows["row_no"] == copies["copy"], "left_anti").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those with nothing left go."""
-    carried = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    left = passages.without_repeats(docs, carry=carried, keep_spacing=True).where("n_removed = 0 or n_removed < n_words")
-    values = {"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}
-    return left.select(*[values.get(c, F.col(c)).alias(c) for c in docs.columns])
+    carried = {c: f"c{n}" for n, c in enumerate(docs.columns) if c not in ("doc_id", "text", "n_chars")}
+    rows = docs.select("doc_id", "text", *[F.col(f"`{c}`").alias(name) for c, name in carried.items()])
+    left = passages.without_repeats(rows, carry=list(carried.values()), keep_spacing=True).where("n_removed = 0 or n_removed < n_words")
+    values = {"doc_id": F.col("doc_id"), "text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}
+    return left.select(*[(values[c] if c in values else F.col(carried[c])).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
