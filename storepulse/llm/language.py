@@ -151,11 +151,15 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], seed: i
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ByteTagger:
     """A network trained on a sample of ``docs`` with a language; the sample is that with the least hashed ids."""
+    docs = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).cast("string").alias("text"))
+    usable = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0)).select("id", "lang")
+    # Of a language with many texts only those with hashes so low that there are about four times enough are ranked.
+    rank = F.xxhash64("id") / F.lit(2.0**64) + 0.5
+    low = (usable.join(F.broadcast(usable.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))), "lang")
+           .where(rank * F.col("texts") <= 4 * SAMPLE_ROWS).select("id", "lang"))
     least = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (docs.where(F.col(lang_col).isNotNull() & (F.octet_length(F.col(text_col).cast("string")) > 0))
-              .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-              .withColumn("n", F.row_number().over(least)).where(F.col("n") <= SAMPLE_ROWS).select("id", "lang").distinct())
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(chosen, "id")
+    chosen = low.withColumn("n", F.row_number().over(least)).where(F.col("n") <= SAMPLE_ROWS).select("id", "lang").distinct()
+    rows = docs.select("id", "text").join(F.broadcast(chosen), "id")  # at most SAMPLE_ROWS ids a language
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):

@@ -67,14 +67,19 @@ class AdditiveModel:
     def bins(self, features: np.ndarray) -> np.ndarray:
         return np.column_stack([np.searchsorted(e, x, "right") for e, x in zip(self.edges, features.T)])
 
+    def coarse(self, bins: np.ndarray) -> np.ndarray:
+        """The bins of the pair tables; a feature with few values keeps them apart."""
+        return bins * PAIR_BINS // np.array([len(e) + 1 for e in self.edges])
+
     def probability(self, features: np.ndarray) -> np.ndarray:
         total = np.full(len(features), self.start)
         if self.single and len(features):
             bins = self.bins(features)
             for table, at in zip(self.single, bins.T):
                 total += table[at]
+            coarse = self.coarse(bins)
             for (i, j), table in self.paired.items():
-                total += table[bins[:, i] * PAIR_BINS // BINS, bins[:, j] * PAIR_BINS // BINS]
+                total += table[coarse[:, i], coarse[:, j]]
         return 1 / (1 + np.exp(-total))
 
 
@@ -120,7 +125,7 @@ def fit(features: np.ndarray, labels: np.ndarray) -> AdditiveModel:
     model = AdditiveModel([np.unique(np.quantile(x, np.linspace(0, 1, BINS + 1)[1:-1])) for x in features.T], float(np.log(share / (1 - share))))
     model.single = [np.zeros(BINS) for _ in features.T]
     bins = model.bins(features)
-    coarse, total = bins * PAIR_BINS // BINS, np.full(len(labels), model.start)
+    coarse, total = model.coarse(bins), np.full(len(labels), model.start)
 
     def errors() -> tuple[np.ndarray, np.ndarray]:
         p = 1 / (1 + np.exp(-total))

@@ -324,6 +324,13 @@ def test_quality_and_language_on_held_out_documents(spark, data_root):
     assert right > 0.95
 
 
+def test_quality_tables_of_features_with_few_values():
+    features = np.random.default_rng(1).integers(0, 2, (2000, 4)).astype(float)
+    labels = (features[:, 1] != features[:, 3]).astype(float)
+    model = quality.fit(features[:1500], labels[:1500])
+    assert np.mean((model.probability(features[1500:]) >= 0.5) == labels[1500:]) > 0.95
+
+
 def test_models_without_training_rows(docs, nothing):
     tagger = language.learn_languages(nothing.withColumn("lang", F.lit("en")))
     assert {(r.lang_pred, r.score) for r in language.label_languages(docs, tagger).collect()} == {("und", 0.0)}
