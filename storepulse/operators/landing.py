@@ -8,7 +8,7 @@ the copies themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from storepulse.operators.lines import reject_malformed_lines
 
@@ -54,3 +54,39 @@ def duplicate_landings(lines: DataFrame) -> DataFrame:
     per_file = per_line.groupBy("file_name").agg(
         F.max("copies").alias("landings"), F.count(F.lit(1)).alias("lines"))
     return per_file.filter(F.col("landings") > 1)
+
+
+def landing_runs(landings: DataFrame, max_silence_s: int) -> DataFrame:
+    """(feed, run_start, run_end): spans of time in which each feed was never
+    silent for more than ``max_silence_s`` seconds.
+
+    A file's feed is the part of its name before the first ``_``. Landings are
+    first reduced to their earliest and latest in each period of that length,
+    between which there can't be a silence.
+    """
+    name = F.substring_index("file_name", "/", -1)
+    period = F.floor(F.unix_seconds("arrived_at") / max_silence_s)
+    spans = landings.groupBy(F.substring_index(name, "_", 1).alias("feed"), period.alias("period")).agg(
+        F.min("arrived_at").alias("run_start"), F.max("arrived_at").alias("run_end"))
+    return merge_runs(spans.drop("period"), max_silence_s)
+
+
+def merge_runs(runs: DataFrame, max_silence_s: int) -> DataFrame:
+    """Runs joined wherever no silence lies between them. However landings are
+    split into runs and in whatever order they are merged, the result is the same."""
+    by_start = Window.partitionBy("feed").orderBy("run_start", "run_end")
+    reached = F.max("run_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.col("reached").isNull() | (F.unix_micros("run_start") - F.unix_micros("reached") > max_silence_s * 1_000_000)
+    numbered = runs.withColumn("reached", reached).withColumn("run", F.count_if(opens).over(by_start))
+    return numbered.groupBy("feed", "run").agg(F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end")).drop("run")
+
+
+def silences(runs: DataFrame, max_silence_s: int) -> DataFrame:
+    """(feed, silent_from, silent_until) between a feed's runs. The last run is
+    followed by one that still lasts if any feed has landed so much later."""
+    latest = runs.agg(F.max("run_end").alias("latest"))
+    next_start = F.lead("run_start").over(Window.partitionBy("feed").orderBy("run_start"))
+    lasting = F.unix_micros("latest") - F.unix_micros("run_end") > max_silence_s * 1_000_000
+    return (runs.withColumn("silent_until", next_start).join(F.broadcast(latest))  # one row
+            .where(F.col("silent_until").isNotNull() | lasting)
+            .select("feed", F.col("run_end").alias("silent_from"), "silent_until"))

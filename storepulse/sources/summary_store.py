@@ -56,6 +56,11 @@ def read_summary(spark: SparkSession, store_dir: str) -> DataFrame | None:
     return spark.read.parquet(f"{_version_dir(store_dir, version)}/summary")
 
 
+def read_version(spark: SparkSession, store_dir: str, version: int) -> DataFrame:
+    """The summary as of one version that is known to be complete."""
+    return spark.read.parquet(f"{_version_dir(store_dir, version)}/summary")
+
+
 def merged_batches(spark: SparkSession, store_dir: str) -> DataFrame:
     """(tag, batch, inserted, updated) of every batch merged into the current version."""
     version = latest_version(spark, store_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storepulse.plans import tables, upserts
 from storepulse.sources import first_landed_lines, read_table, summary_store
-from storepulse.streaming import export_stream, flight_stream
+from storepulse.streaming import export_stream, flight_stream, silent_feeds
 from tests.helpers import rows_of
 
 
@@ -165,3 +165,25 @@ def test_a_new_checkpoint_needs_a_new_state_folder(spark, tmp_path):
     versions.check(1)  # a batch run again after a failure
     with pytest.raises(ValueError, match="another checkpoint"):
         versions.check(0)
+
+
+def test_silent_feeds_raise_and_close_alerts(spark, tmp_path):
+    source, state, checkpoint = (str(tmp_path / name) for name in ("in", "state", "checkpoint"))
+
+    def land(*rows):
+        times = spark.createDataFrame(rows, "file_name string, arrived_at string").withColumn("arrived_at", F.to_timestamp("arrived_at"))
+        times.coalesce(1).write.mode("append").parquet(source)
+        silent_feeds.start_silent_feed_stream(spark, source, state, checkpoint).awaitTermination()
+        found = silent_feeds.current_silences(spark, state).collect()
+        return {(r.feed, str(r.silent_from)[5:16], r.silent_until and str(r.silent_until)[5:16]) for r in found}
+
+    assert land(("a/apps_1.csv", "2018-05-01 10:00"), ("a/reviews_1.csv", "2018-05-01 10:00"), ("a/reviews_2.csv", "2018-05-08 10:00")) == set()
+    assert land(("a/reviews_3.csv", "2018-05-08 10:01")) == {("apps", "05-01 10:00", None)}
+    assert land(("b_c/other", "2018-05-09 10:00"), ("a/reviews_3.csv", "2018-05-30 10:00")) == {
+        ("apps", "05-01 10:00", None), ("reviews", "05-08 10:01", "05-30 10:00"), ("other", "05-09 10:00", None)}
+    # One feed returns; files that land out of order split or shorten a silence.
+    assert land(("a/apps_2.csv", "2018-05-29 10:00"), ("a/reviews_9.csv", "2018-05-16 10:00")) == {
+        ("apps", "05-01 10:00", "05-29 10:00"), ("reviews", "05-08 10:01", "05-16 10:00"), ("reviews", "05-16 10:00", "05-30 10:00"),
+        ("other", "05-09 10:00", None)}
+    alerts = silent_feeds.raised_alerts(spark, state).where("feed = 'apps'").orderBy("batch_id").collect()
+    assert [(r.event, r.batch_id) for r in alerts] == [("raised", 1), ("closed", 3)]
