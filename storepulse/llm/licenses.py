@@ -37,11 +37,35 @@ def _gnu(name: str, version: str) -> str:
             f" {{{by} either version {version}|{by} version {version}|version {version} {by}}}")
 
 
+#: Licence texts. What must stand as written is whole clauses, since several licences begin alike.
+_MIT = (
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
+    " documentation files the software to deal in the software without restriction including without limitation the"
+    " rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit"
+    " persons to whom the software is furnished to do so subject to the following conditions the above copyright notice"
+    " and this permission notice [including the next paragraph] shall be included in all copies or substantial portions"
+    " of the software the software is provided as is without warranty of any kind")
+_BSD_CLAUSES = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the"
+    " following conditions are met [1] redistributions of source code must retain the above copyright notice this list of"
+    " conditions and the following disclaimer [2] redistributions in binary form must reproduce the above copyright notice"
+    " this list of conditions and the following disclaimer in the documentation and or other materials provided with the"
+    " distribution ")
+_BSD_THIRD_CLAUSE = (
+    "[3] neither the name of <12> nor the names of {its|their|the|any} contributors may be used to endorse or promote"
+    " products derived from this software without specific prior written permission ")
+_BSD_DISCLAIMER = "this software is provided by <10> as is and any express or implied warranties"
+_APACHE_1 = (
+    "[3] the end user documentation included with the redistribution if any must include the following {acknowledgment|"
+    "acknowledgement} this product includes software developed by the apache software foundation")
+
 #: Notices as projects write them, and the licence each one grants.
 TEMPLATES = (
+    (_MIT, "mit"),
+    (_BSD_CLAUSES + _BSD_DISCLAIMER, "bsd-2"),
+    (_BSD_CLAUSES + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER, "bsd-3"),
+    (_BSD_CLAUSES + _APACHE_1, "apache-1.1"),
     ("{licensed|released|distributed} under the [terms of the] mit license", "mit"),
-    ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
-     " documentation files [the software] to deal in the software without restriction", "mit"),
     ("licensed under the apache license version 2 0 [the license]", "apache-2"),
     ("this <4> is {licensed|released|distributed} under the [terms of the] gnu general public license"
      " [as published by the free software foundation] [either] version 3", "gpl-3"),
@@ -69,8 +93,7 @@ TEMPLATES = (
     ("{licensed|released|distributed} under [a] [the] [creative commons] cc by nc [4 0]", "cc-by-nc"),
     ("{licensed|released|distributed} under [a] [the] [creative commons] cc by sa [4 0]", "cc-by-sa"),
     ("licensed under {a|the} creative commons attribution noncommercial <4> {license|licence}", "cc-by-nc"),
-    ("redistribution and use in source and binary forms with or without modification are permitted provided that"
-     " the following conditions are met", "bsd"),
+    ("{licensed|released|distributed} under [the terms of] {the|a} [new] [modified] bsd {2 clause|3 clause} {license|licence}", "bsd"),
     ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl-2"),
 )
 
@@ -160,9 +183,10 @@ def scan(text: bytes | None, templates=TEMPLATES, phrases=PHRASES) -> tuple:
         if not known.issuperset(wording):
             continue
         plain = plain or b" " + b" ".join(words) + b" "
-        key, found = b" " + b" ".join(wording) + b" ", -1
+        key, found, before, at = b" " + b" ".join(wording) + b" ", -1, 0, 0
         while (found := plain.find(key, found + 1)) >= 0:
-            at = plain.count(b" ", 0, found)
+            at += plain.count(b" ", before, found)
+            before = found
             places.append(at)
             inside.update(range(at, at + len(wording)))
             base.add(label)

@@ -228,6 +228,45 @@ def test_license_notices_as_projects_write_them(label, notice):
     assert licenses.scan(notice.encode())[5] == label
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,
+merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to
+do so, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all copies or
+substantial portions of the Software.\n\n{}THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution.\n{}\nTHIS SOFTWARE IS PROVIDED BY THE
+COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO."""
+
+
+@pytest.mark.parametrize("label, text", [
+    ("mit", MIT.format("")),
+    ("", MIT.format("The Software shall be used for Good, not Evil.\n\n")),
+    ("bsd-2", BSD.format("")),
+    ("bsd-3", BSD.format("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+                         " products derived from this software without specific prior written permission.")),
+    ("apache-1.1", BSD.format('3. The end-user documentation included with the redistribution, if any, must include the following'
+                              ' acknowledgment: "This product includes software developed by the Apache Software Foundation'
+                              ' (http://www.apache.org/)."')),
+])
+def test_licences_that_begin_alike(label, text):
+    assert licenses.scan(f"Copyright 2018 J. Doe\n{text}".encode())[5] == label
+
+
+def test_license_phrases_of_a_whole_table(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text")
+    found = {r.doc_id: r for r in licenses.license_notices(docs).collect()}
+    for doc_id, text in docs.collect():
+        words = "".join(c if c >= "\x80" or c.isalnum() else " " for c in text or "").translate({k: k + 32 for k in range(65, 91)}).split(" ")
+        words = [w for w in words if w]
+        places = [(at, label) for phrase, label in licenses.PHRASES.items() for at in range(len(words))
+                  if words[at:at + len(phrase.split())] == phrase.split()]
+        starts = [at for at, _ in places]
+        assert tuple(found[doc_id])[1:6] == (len(words), len(places), min(starts, default=None), max(starts, default=None),
+                                             ",".join(sorted({label for _, label in places})))
+
+
 def test_licenses_of_all_rows(docs, nothing):
     assert licenses.license_notices(docs).count() == len(TEXTS)
     assert licenses.license_notices(nothing).count() == 0
