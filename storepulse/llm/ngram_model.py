@@ -8,10 +8,12 @@ smoothed by the token's own exact share of the corpus:
 
     p(w | h) = (count(h, w) + SMOOTHING * p(w)) / (count(h) + SMOOTHING)
 
-The filter grows with the corpus, what is broadcast doesn't: the filter is cut
-into shards of at most about ``SHARD_BYTES``, and texts are read once for each
-shard, which scores the pairs that belong to it. Exact token counts reach each
-block of texts for the tokens it holds only.
+The filter grows with the corpus, what is broadcast doesn't. Pairs are dealt by
+their hashes to segments of a few megabytes of filter each, and a shard of
+``SHARD_SEGMENTS`` segments is broadcast at a time. A block of texts asks for its
+distinct pairs once; each shard is probed for the pairs that belong to it, and
+the answers go back to the blocks. So every text is read three times, however
+many shards there are. Exact token counts reach each block in the same way.
 
 Tokens are words with A-Z as a-z, then one end mark, which also stands before
 the first word. Null and empty texts are one end mark. Rows with equal ids are
@@ -27,20 +29,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from storepulse.llm.blocks import (BLOCK_BYTES, PACKED, in_blocks, joined, pack_keys, packed, segment_bits, text_bytes,
+from storepulse.llm.blocks import (PACKED, in_blocks, joined, pack_keys, packed, segment_bits, text_bytes,
                                    texts_of, unpack)
-from storepulse.llm.text import find_words, mix, text_slices
-from storepulse.session import materialize
+from storepulse.llm.text import find_words, mix
+from storepulse.session import materialize, scratch_path
 
 COUNT_BASE = 2.0
 SMOOTHING = 1000.0
 ENTRY_BITS = 10
 PROBES = 4
-SHARD_BYTES = 96 << 20
+SHARD_SEGMENTS = 32  # about 100 MB
 END = np.uint64(0xE2D0F7E47E2D0F7D)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-FILTER = "segment int, types long, tokens long, size long, bits binary"
+SETTLED = PACKED + ", types long, tokens long, size long"
 
 
 def tokens_of(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -89,75 +91,79 @@ def build_segment(keys: np.ndarray, counts: np.ndarray) -> tuple[int, bytes]:
     return size, np.packbits(bits, bitorder="little").tobytes()
 
 
-class CountFilter:
-    """Segments ``low`` and following of the filter, probed for many pairs at once."""
-
-    def __init__(self, segment_bits: int, low: int, sizes: list[int], bits: bytes):
-        self.segment_bits, self.low, self.sizes = segment_bits, low, np.array(sizes, np.uint64)
-        self.bits, self.begin = bits, np.concatenate([[0], np.cumsum(sizes)]).astype(np.uint64)
-
-    def counts(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which pairs belong here, and the least count that each of those may have."""
-        segment = (pairs >> np.uint64(64 - self.segment_bits)).astype(np.int64) - self.low
-        here = np.flatnonzero((segment >= 0) & (segment < len(self.sizes)))
-        segment, keys = segment[here], (pairs[here] >> np.uint64(32 - self.segment_bits)).astype(np.uint32)
-        size, begin = self.sizes[segment], self.begin[segment]
-        bits, found, alive, level = np.frombuffer(self.bits, np.uint8), np.zeros(len(here)), np.arange(len(here)), 1
-        while len(alive):
-            probes = _entry_bits(keys[alive], level, size[alive])
-            held = np.ones(len(alive), bool)
-            for at in probes:
-                at = at + begin[alive]
-                held &= (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            alive = alive[held]
-            found[alive] = COUNT_BASE ** (level - 1)
-            level += 1
-        return here, found
-
-
-def _build(docs: DataFrame, bits: int) -> DataFrame:
-    """The filter, a row for each segment, with the training tokens and distinct tokens that fall there."""
-    shift = 1 << bits  # token keys use segments of their own
-
-    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches, limit=BLOCK_BYTES):
-            tokens, _ = tokens_of(texts)
-            for kind, keys in enumerate((pairs_of(tokens), tokens)):
-                keys, counts = _counted(keys)
-                table = pack_keys(0, bits, keys, counts.astype("<u4"), None if kind else (keys >> np.uint64(32 - bits)).astype("<u4"))
-                segments = pa.compute.add(table.column("segment"), pa.scalar(kind * shift, pa.int32()))
-                none = pa.nulls(table.num_rows, pa.binary())
-                yield from table.set_column(0, "segment", segments).set_column(2, "keys", table.column("keys") if kind else none).to_batches()
-
-    def build(table: pa.Table) -> pa.Table:
-        segment = table.column("segment")[0].as_py()
-        column, kind = ("keys", "<u8") if segment >= shift else ("second", "<u4")
-        counts = joined(list(unpack(table, "first", "<u4")), "<u4").astype(np.int64)
-        keys, counts = _counted(joined(list(unpack(table, column, kind)), kind), counts)
-        size, held = (0, b"") if segment >= shift else build_segment(keys, counts)
-        one = lambda x, t: pa.array([x], t)
-        known = (len(keys), int(counts.sum())) if segment >= shift else (0, 0)
-        return pa.table({"segment": one(segment, pa.int32()), "types": one(known[0], pa.int64()), "tokens": one(known[1], pa.int64()),
-                         "size": one(size, pa.int64()), "bits": one(held, pa.binary())})
-
-    return docs.mapInArrow(gather, PACKED).groupBy("segment").applyInArrow(build, FILTER)
-
-
-def _count_tokens(blocked: DataFrame, bits: int) -> DataFrame:
-    """For each block, the training counts of its distinct tokens, in the order of their keys."""
+def probe_segment(size: int, bits: bytes, keys: np.ndarray) -> np.ndarray:
+    """For 32-bit keys the last level up to which the filter holds all their entries."""
+    held, level = np.frombuffer(bits, np.uint8), 0
+    levels, alive = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+    while len(alive):
+        found = np.ones(len(alive), bool)
+        for at in _entry_bits(keys[alive], level + 1, np.uint64(size)):
+            found &= (held[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        level += 1
+        alive = alive[found]
+        levels[alive] = level
+    return levels
+
+
+def _settle(blocked: DataFrame, bits: int) -> DataFrame:
+    """What the blocks' distinct tokens and pairs come to, by segment.
+
+    Segments of tokens answer each block with the tokens' training counts. Those
+    of pairs, numbered after them, have a row with their filter (block -1) and
+    keep each block's pairs for probing."""
+    pairs_from = 1 << bits
+
     def ask(table: pa.Table) -> pa.Table:
         tokens, first = tokens_of(texts_of(table))
         learned = np.repeat(table.column("row").combine_chunks().field("training").to_numpy(zero_copy_only=False), np.diff(first))
-        keys, counts = _counted(tokens, learned.astype(np.int64))
-        return pack_keys(table.column("block")[0].as_py(), bits, keys, counts.astype("<u4"))
-
-    def answer(table: pa.Table) -> pa.Table:
-        keys, counts = list(unpack(table, "keys", "<u8")), list(unpack(table, "first", "<u4"))
-        known, total = _counted(joined(keys, "<u8"), joined(counts, "<u4").astype(np.int64))
-        return packed(table.column("segment"), table.column("block"), [None] * len(keys),
-                      [total[np.searchsorted(known, k)].astype("<i8").tobytes() for k in keys])
-
-    return blocked.groupBy("block").applyInArrow(ask, PACKED).groupBy("segment").applyInArrow(answer, PACKED)
+        block, parts = table.column("block")[0].as_py(), []
+        for kind, keys in enumerate((tokens, pairs_of(tokens))):
+            keys, counts = _counted(keys, learned.astype(np.int64))
+            part = pack_keys(block, bits, keys, counts.astype("<u4"), (keys >> np.uint64(32 - bits)).astype("<u4") if kind else None)
+            if kind:
+                part = part.set_column(0, "segment", pa.compute.add(part.column("segment"), pa.scalar(pairs_from, pa.int32())))
+                part = part.set_column(2, "keys", pa.nulls(part.num_rows, pa.binary()))
+            parts.append(part)
+        return pa.concat_tables(parts)
+
+    def settle(table: pa.Table) -> pa.Table:
+        segment, blocks = table.column("segment")[0].as_py(), table.column("block").to_pylist()
+        column, kind = ("keys", "<u8") if segment < pairs_from else ("second", "<u4")
+        keys = list(unpack(table, column, kind))
+        known, total = _counted(joined(keys, kind), joined(list(unpack(table, "first", "<u4")), "<u4").astype(np.int64))
+        trained = total > 0
+        if segment < pairs_from:
+            row = (-1, None, None, int(trained.sum()), int(total.sum()), None)
+            rows = [(block, total[np.searchsorted(known, k)].astype("<i8").tobytes(), None, None, None, None) for block, k in zip(blocks, keys)]
+        else:
+            size, held = build_segment(known[trained], total[trained])
+            row = (-1, None, held, None, None, size)
+            rows = [(block, None, k.tobytes(), None, None, None) for block, k in zip(blocks, keys)]
+        block, first, second, types, tokens, size = zip(row, *rows)
+        return pa.table({"segment": pa.array([segment] * len(block), pa.int32()), "block": pa.array(block, pa.int64()),
+                         "keys": pa.nulls(len(block), pa.binary()), "first": pa.array(first, pa.binary()),
+                         "second": pa.array(second, pa.binary()), "types": pa.array(types, pa.int64()),
+                         "tokens": pa.array(tokens, pa.int64()), "size": pa.array(size, pa.int64())})
+
+    return blocked.groupBy("block").applyInArrow(ask, PACKED).groupBy("segment").applyInArrow(settle, SETTLED)
+
+
+def _probe_shards(settled: DataFrame, bits: int) -> list[DataFrame]:
+    """For each block the levels of its distinct pairs, in the order of their keys; one table a shard."""
+    parts, context = [], settled.sparkSession.sparkContext
+    for low in range(1 << bits, 2 << bits, SHARD_SEGMENTS):
+        shard = settled.where((F.col("shard") == low // SHARD_SEGMENTS) & (F.col("segment") >= 1 << bits))
+        held = context.broadcast({r["segment"]: (r["size"], bytes(r["second"])) for r in shard.where("block < 0").select("segment", "size", "second").collect()})
+
+        def probe(batches: Iterable[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                asked = zip(batch.column("segment").to_pylist(), batch.column("second").to_pylist())
+                levels = [probe_segment(*held.value[segment], np.frombuffer(keys, "<u4")).tobytes() for segment, keys in asked]
+                yield from packed(batch.column("segment"), batch.column("block"), [None] * len(levels), levels).to_batches()
+
+        parts.append(materialize(shard.where("block >= 0").select("segment", "block", "second").mapInArrow(probe, PACKED), "pair-levels"))
+        held.destroy()
+    return parts
 
 
 def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col: str = "text",
@@ -167,48 +173,43 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
     model, both log10 probabilities. The model learns from rows where the column
     ``training`` is true."""
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
-                       F.coalesce(F.col(training), F.lit(False)).alias("training"), F.monotonically_increasing_id().alias("n"))
+                       F.coalesce(F.col(training), F.lit(False)).alias("training"))
     total = text_bytes(docs, "text")
     bits = segment_bits(total)
-    built = materialize(_build(docs.where("training").select("text"), bits), "count-filter")
-    types, n_train, size = built.agg(F.sum("types"), F.sum("tokens"), F.sum("size")).first()
+    blocked = in_blocks(docs, total, "id", "text", ["training"])
+    path = scratch_path(docs.sparkSession, "settled-counts")
+    # A segment is in one task, so each shard's folder gets few files.
+    _settle(blocked, bits).withColumn("shard", F.floor(F.col("segment") / SHARD_SEGMENTS)).write.partitionBy("shard").parquet(path)
+    settled = docs.sparkSession.read.schema(SETTLED + ", shard long").parquet(path)
+    types, n_train = settled.agg(F.sum("types"), F.sum("tokens")).first()
     types, n_train = types or 0, n_train or 0
-    unseen = n_train + 0.5 * (types + 1)
-    blocked = in_blocks(docs, total, "id", "text", ["training", "n"])
-    answers = _count_tokens(blocked, bits)
-    id_type = docs.schema["id"].dataType.simpleString()
-
-    def scorer(held):
-        def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-            tokens, first = tokens_of(texts_of(texts))
-            order = np.argsort(tokens)
-            new = np.concatenate([[False], tokens[order][1:] != tokens[order][:-1]])
-            known = joined(list(unpack(counts.sort_by("segment"), "first", "<i8")), "<i8")
-            seen = np.empty(len(tokens), np.int64)
-            seen[order] = known[np.cumsum(new)]
-            share = (seen + 0.5) / unseen
-            before = np.concatenate([[seen[first[1] - 1]], seen[:-1]])  # an end mark stands before each text
-            here, found = held.value.counts(pairs_of(tokens))
-            logs = np.zeros(len(tokens))
-            logs[here] = np.log10((found + smoothing * share[here]) / (np.maximum(before[here], found) + smoothing))
-            by_text = lambda x: np.add.reduceat(x, first[:-1])
-            return pa.table({
-                "id": texts.column("id"), "n": texts.column("row").combine_chunks().field("n"), "n_tokens": np.diff(first),
-                "n_known": by_text((seen > 0).astype(np.int64)), "base_score": by_text(np.log10(share)), "score": by_text(logs)})
-        return score
-
-    shards = 1 << min(bits, max(0, (int(size or 0) // 8 // SHARD_BYTES).bit_length()))
-    width, parts = (1 << bits) // shards, []
-    for low in range(0, 1 << bits, width):
-        rows = {r["segment"]: r for r in built.where(F.col("segment").between(low, low + width - 1)).select("segment", "size", "bits").collect()}
-        sizes = [rows[k]["size"] if k in rows else 64 for k in range(low, low + width)]
-        data = b"".join(bytes(rows[k]["bits"]) if k in rows else bytes(8) for k in range(low, low + width))
-        held = docs.sparkSession.sparkContext.broadcast(CountFilter(bits, low, sizes, data))
-        del rows, data
-        scored = blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-            scorer(held), f"id {id_type}, n long, n_tokens long, n_known long, base_score double, score double")
-        parts.append(materialize(scored, "scores"))
-        held.destroy()
-    every = reduce(DataFrame.union, parts).groupBy("n").agg(
-        F.first("id").alias(id_col), *[F.first(c).alias(c) for c in ("n_tokens", "n_known", "base_score")], F.sum("score").alias("score"))
-    return every.select(id_col, "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")
+    unseen, pairs_from = n_train + 0.5 * (types + 1), 1 << bits
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, first = tokens_of(texts_of(texts))
+        answers = answers.sort_by("segment")
+
+        def answered(keys: np.ndarray, chosen: pa.Array, kind: str) -> np.ndarray:
+            """The answer for each of ``keys``; answers are in the order of the distinct keys."""
+            order = np.argsort(keys)
+            distinct = np.cumsum(np.concatenate([[False], keys[order][1:] != keys[order][:-1]]))
+            out = np.empty(len(keys), kind)
+            out[order] = joined(list(unpack(answers.filter(chosen), "first", kind)), kind)[distinct]
+            return out
+
+        of_pairs = pa.compute.greater_equal(answers.column("segment"), pairs_from)
+        seen = answered(tokens, pa.compute.invert(of_pairs), "<i8")
+        levels = answered(pairs_of(tokens), of_pairs, "u1")
+        found = np.where(levels > 0, COUNT_BASE ** (levels.astype(float) - 1), 0)
+        share = (seen + 0.5) / unseen
+        before = np.concatenate([[seen[first[1] - 1]], seen[:-1]])  # an end mark stands before each text
+        logs = np.log10((found + smoothing * share) / (np.maximum(before, found) + smoothing))
+        by_text = lambda x: np.add.reduceat(x, first[:-1])
+        return pa.table({"id": texts.column("id"), "n_tokens": np.diff(first), "n_known": by_text((seen > 0).astype(np.int64)),
+                         "base_score": by_text(np.log10(share)), "score": by_text(logs)})
+
+    answers = reduce(DataFrame.union, _probe_shards(settled, bits),
+                     settled.where((F.col("segment") < pairs_from) & (F.col("block") >= 0)).select("segment", "block", "keys", "first", "second"))
+    scored = blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        score, f"id {docs.schema['id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double")
+    return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")

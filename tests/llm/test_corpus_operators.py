@@ -130,12 +130,30 @@ def test_runs_are_found_by_any_number_of_automata(monkeypatch):
     assert whole == sorted(zip(*map(np.ndarray.tolist, passages.run_places(words, runs)))) and len(whole) > len(runs)
 
 
-def test_language_model_scores(docs, nothing):
-    rows = ngram_model.score_texts(docs.withColumn("training", F.col("doc_id") % 5 != 1), "training").collect()
+def test_language_model_scores(docs, nothing, monkeypatch):
+    training = docs.withColumn("training", F.col("doc_id") % 5 != 1)
+    rows = ngram_model.score_texts(training, "training").collect()
+    monkeypatch.setattr(ngram_model, "SHARD_SEGMENTS", 8)  # the filter in four shards
+    assert {r.doc_id: r for r in ngram_model.score_texts(training, "training").collect()} == {r.doc_id: r for r in rows}
     tokens = [[*(t or "").encode().translate(bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))).split(), b" "] for t in TEXTS]
     seen = Counter(x for i, t in enumerate(tokens) if i % 5 != 1 for x in t)
     total = sum(seen.values())
+    pairs = Counter(p for i, t in enumerate(tokens) if i % 5 != 1 for p in zip([b" ", *t], t))
     assert len(rows) == len(TEXTS)
+
+    def expected_score(own):
+        score = 0
+        for before, token in zip([b" ", *own], own):
+            count = 2 ** math.floor(math.log2(pairs[before, token])) if pairs[before, token] else 0
+            share = (seen[token] + 0.5) / (total + 0.5 * (len(seen) + 1))
+            score += math.log10((count + ngram_model.SMOOTHING * share) / (max(seen[before], count) + ngram_model.SMOOTHING))
+        return score
+
+    # The filter takes about one pair in 80 for a commoner one, none for a rarer one.
+    expected = {r.doc_id: expected_score(tokens[r.doc_id]) for r in rows}
+    assert all(r.score > expected[r.doc_id] - 1e-6 for r in rows)
+    assert np.mean([r.score == pytest.approx(expected[r.doc_id]) for r in rows]) > 0.5
+    assert sum(r.score for r in rows) == pytest.approx(sum(expected.values()), rel=0.02)
     for r in rows:
         own = tokens[r.doc_id]
         base = sum(math.log10((seen[x] + 0.5) / (total + 0.5 * (len(seen) + 1))) for x in own)
