@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute  # gives pa.compute
 from pyspark.sql import DataFrame, functions as F
 
 BLOCK_BYTES = 8 << 20

@@ -27,6 +27,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute  # gives pa.compute
 from pyspark.sql import DataFrame, functions as F
 
 from storepulse.llm.blocks import (PACKED, in_blocks, joined, pack_keys, packed, segment_bits, text_bytes,

@@ -26,6 +26,7 @@ from collections.abc import Sequence
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute  # gives pa.compute
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from storepulse.llm.blocks import (PACKED, in_blocks, joined, look_up, pack_keys, packed, segment_bits, text_bytes,

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute  # gives pa.compute
 
 SLICE_BYTES = 4 << 20  # of text handled at once; a longer text is a slice of its own
 HASH_BYTES = 256 << 10  # of text whose words are hashed at once, in several arrays of 8 bytes a byte
