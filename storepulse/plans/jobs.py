@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from storepulse.functions import csv_line
 from storepulse.operators import flights as flight_ops
 from storepulse.operators import lines as line_ops
-from storepulse.operators import category_standing, listing_history, pricing, sentiment, text_reports
+from storepulse.operators import category_standing, listing_history, pricing, review_campaigns, sentiment, text_reports
 from storepulse.operators.reviews import review_totals
 from storepulse.schemas import APP_COLUMNS, APP_HEADER, FLIGHT_SCHEMA, REVIEW_COLUMNS, REVIEW_HEADER
+from storepulse.session import materialize
 from storepulse.sources import number_lines, read_export_folder, read_report_lines, write_report
 from storepulse.sources.paths import path_exists
 from storepulse.sources.reports import check_output_path, write_with_header
@@ -200,6 +201,22 @@ def csv_export_job(spark: SparkSession, apps: DataFrame, reviews: DataFrame, out
         review_lines.select(F.lit("review").alias("kind"), "line"))
 
 
+def review_campaigns_job(spark: SparkSession, reviews: DataFrame, output_dir: str) -> DataFrame:
+    """Write the reviews outside campaigns of near-identical ones as parquet.
+
+    They lie in ``reviews`` under ``output_dir``, which must not exist, with the
+    columns that the sentiment reports read. The campaigns lie in ``campaigns``
+    beside them and are returned.
+    """
+    root = output_dir.rstrip("/")
+    if path_exists(spark, root):
+        raise FileExistsError(f"output path {root!r} already exists")
+    texts = materialize(review_campaigns.campaign_texts(reviews), "campaign-texts")
+    review_campaigns.outside_campaigns(reviews, texts).write.parquet(f"{root}/reviews")
+    review_campaigns.campaign_report(reviews, texts).write.parquet(f"{root}/campaigns")
+    return spark.read.parquet(f"{root}/campaigns")
+
+
 STAGED_TABLES = ("apps", "reviews", "rejects")
 
 

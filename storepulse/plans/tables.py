@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.functions import trim_control
-from storepulse.operators import catalogue, delay_patterns, flights, landing, lines, listing_history, name_matching, pricing
+from storepulse.operators import catalogue, delay_patterns, fair_delays, flights, landing, lines, listing_history, name_matching, pricing
 from storepulse.operators import review_insights, reviews, sentiment, summaries, text_reports
 from storepulse.plans import jobs, upserts
 from storepulse.session import scratch_path
@@ -164,6 +164,11 @@ def csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                scratch_path(spark, "csv-export"))
 
 
+def review_campaigns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the reviews outside campaigns; return the campaigns."""
+    return jobs.review_campaigns_job(spark, _reviews(spark, tables_dir), scratch_path(spark, "review-campaigns"))
+
+
 # Flights.
 
 def airport_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,6 +183,10 @@ def airport_delay_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delay_patterns.airport_delay_shifts(airport_delay_trend(spark, tables_dir))
 
 
+def fair_airport_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fair_delays.fair_airport_delays(_flights(spark, tables_dir))
+
+
 def airport_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flights.airport_delay_report(_flights(spark, tables_dir))
 
