@@ -11,7 +11,9 @@ runs over values that don't are no evidence. An item is found in a text when
 the other runs are at least ``MIN_SHARE`` of its runs, or when they cover
 ``EXCERPT`` words in a row of which at most ``WINDOW`` have other values.
 An item of fewer than ``WINDOW`` words is found where all its words stand in a
-row with its own values, even if it is a single word.
+row with its own values, even if it is a single word. Clean texts hold such
+phrases too, so matches of items under ``TELLING_WORDS`` words are marked as
+``weak``, and ``without_benchmark`` removes no text for them unless told to.
 
 Everything is DataFrame expressions. The benchmark's runs are broadcast if
 they are at most ``BROADCAST_RUNS``; else Spark shuffles both sides. Null and
@@ -32,6 +34,7 @@ from storepulse.session import materialize
 WINDOW = 8
 MIN_SHARE = 0.4
 EXCERPT = 13
+TELLING_WORDS = 5
 BROADCAST_RUNS = 1_000_000
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "miles", "g", "kg", "pounds", "ml", "l", "liters", "litres",
          "seconds", "minutes", "hours", "days", "weeks", "months", "years", "percent", "dollars", "euros", "cents")
@@ -124,7 +127,7 @@ def _over(places: str, at: Column, length: int) -> Column:
 
 
 def _leaks(docs: DataFrame, items: DataFrame, min_share: float) -> DataFrame:
-    """``key`` and ``id`` of texts, ``item`` found in them, ``share`` and ``verbatim``."""
+    """``key`` and ``id`` of texts, ``item`` found in them, ``share``, ``verbatim`` and ``weak``."""
     words = _template_words(items, "text").withColumn("n_words", F.size("words"))
     lengths = sorted(r[0] for r in words.where(F.col("n_words").between(1, WINDOW - 1)).select("n_words").distinct().collect())
     asked = (_template_runs(words).where(f"n_words >= {WINDOW}")
@@ -150,7 +153,8 @@ def _leaks(docs: DataFrame, items: DataFrame, min_share: float) -> DataFrame:
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("held")))).alias("held"),
                  F.bool_or("excerpt").alias("excerpt"), F.bool_and("verbatim").alias("verbatim"))
             .withColumn("share", F.col("held") / F.greatest(F.col("n_words") - (WINDOW - 1), F.lit(1)))
-            .where((F.col("share") >= min_share) | F.col("excerpt")).select("key", "id", "item", "share", "verbatim"))
+            .where((F.col("share") >= min_share) | F.col("excerpt"))
+            .select("key", "id", "item", "share", "verbatim", (F.col("n_words") < TELLING_WORDS).alias("weak")))
 
 
 def _keyed(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -165,16 +169,21 @@ def _key(table: DataFrame, id_col: str, text_col: str) -> Column:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
     """One row per text and benchmark item found in it: ``id_col``, ``item_col``, the
-    ``share`` of the item's runs, and whether all placeholders hold the item's own values (``verbatim``)."""
+    ``share`` of the item's runs, whether all placeholders hold the item's own values (``verbatim``), and
+    whether the item is too short to tell a leak from chance (``weak``)."""
     items = _keyed(benchmark, item_col, item_text_col).distinct().withColumnRenamed("key", "item")
     found = _leaks(_keyed(docs, id_col, text_col), items.select("item", "text"), min_share)
     return (found.join(items.select("item", F.col("id").alias("item_id")), "item")
-            .select(F.col("id").alias(id_col), F.col("item_id").alias(item_col), "share", "verbatim"))
+            .select(F.col("id").alias(id_col), F.col("item_id").alias(item_col), "share", "verbatim", "weak"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      item_col: str = "item_id") -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found, unchanged."""
+                      item_col: str = "item_id", weak_too: bool = False) -> DataFrame:
+    """The rows of ``docs`` in which no benchmark item is found, unchanged.
+
+    Weak matches count only with ``weak_too``; ``benchmark_matches`` lists them.
+    """
     items = _keyed(benchmark, item_col, "text").distinct().select(F.col("key").alias("item"), "text")
-    leaks = _leaks(_keyed(docs, id_col, text_col), items, MIN_SHARE).select(F.col("key").alias("leaked")).distinct()
+    leaks = _leaks(_keyed(docs, id_col, text_col), items, MIN_SHARE).where(F.lit(weak_too) | ~F.col("weak"))
+    leaks = leaks.select(F.col("key").alias("leaked")).distinct()
     return docs.join(leaks, _key(docs, id_col, text_col) == leaks["leaked"], "left_anti")

@@ -330,6 +330,15 @@ def test_short_benchmark_items(spark):
     assert _leaked(spark, "Who wrote the novel Moby Dick?", *texts) == {0}
 
 
+def test_very_short_benchmark_items_remove_nothing_by_default(spark):
+    # Made-up items.
+    docs = spark.createDataFrame([(0, "She lives in Paris."), (1, "Who wrote the novel Moby Dick?"), (2, "Neither")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Paris"), (9, "Who wrote the novel Moby Dick?")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.weak) for r in templates.benchmark_matches(docs, items).collect()} == {(0, 7, True), (1, 9, False)}
+    assert {r.doc_id for r in templates.without_benchmark(docs, items).collect()} == {0, 2}
+    assert {r.doc_id for r in templates.without_benchmark(docs, items, weak_too=True).collect()} == {2}
+
+
 def test_benchmark_copies_with_one_inconsistent_value(spark):
     words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(59)]
     words[4] = words[9] = "2"
