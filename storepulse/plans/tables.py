@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.functions import trim_control
-from storepulse.operators import catalogue, delay_patterns, fair_delays, flights, landing, lines, listing_history, name_matching, pricing
-from storepulse.operators import review_insights, reviews, sentiment, summaries, text_reports
+from storepulse.operators import catalogue, category_reach, delay_patterns, fair_delays, flights, landing, lines, listing_history, name_matching
+from storepulse.operators import pricing, review_insights, reviews, sentiment, summaries, text_reports
+from storepulse.operators.complaint_phrases import complaint_phrases as typical_phrases
 from storepulse.plans import jobs, upserts
-from storepulse.session import scratch_path
+from storepulse.session import materialize, scratch_path
 from storepulse.sources import distinct_lines, first_landed_lines, read_table
 from storepulse.streaming import flight_stream
 
@@ -150,6 +151,10 @@ def complaint_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review_insights.complaint_words(_apps(spark, tables_dir), _reviews(spark, tables_dir))
 
 
+def complaint_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return typical_phrases(_apps(spark, tables_dir), _reviews(spark, tables_dir))
+
+
 def rating_sentiment_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review_insights.rating_sentiment_agreement(_apps(spark, tables_dir), _reviews(spark, tables_dir))
 
@@ -233,6 +238,13 @@ def catalogue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_history.catalogue_history(lines.ingest_app_lines(landed))
 
 
+def category_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct apps per category and month, from stored sketches of every export day."""
+    # Copies of a line change no sketch.
+    landed = read_table(spark, tables_dir, "export_lines").select("file_name", "value")
+    return category_reach.category_growth(materialize(category_reach.sketch_days(lines.ingest_app_lines(landed)), "listed-apps"))
+
+
 def category_summary_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.category_summary_by_file(ingest_app_lines(spark, tables_dir))
 
