@@ -101,6 +101,15 @@ def test_agreement_weighs_apps_equally(spark):
     assert correlation == pytest.approx(1.6 / (37 / 6 * 0.42) ** 0.5)
 
 
+def test_agreement_is_unknown_where_one_side_is_constant(spark):
+    listed = [("A", "X", "4"), ("B", "X", "4"), ("C", "X", "4"), ("D", "Y", "3"), ("E", "Y", "5")]
+    apps = _apps(spark, [{"app": a, "category": c, "rating": r} for a, c, r in listed])
+    polarities = [("A", "0.5"), ("B", "0.2"), ("C", "-0.1"), ("D", "0.3"), ("E", "0.3")]
+    reviews = _reviews(spark, [{"app": a, "sentiment_polarity": p} for a, p in polarities])
+    got = {r.category: tuple(r)[1:] for r in review_insights.rating_sentiment_agreement(apps, reviews).collect()}
+    assert got == {"X": (3, 4.0, pytest.approx(0.2), None), "Y": (2, 4.0, pytest.approx(0.3), None)}
+
+
 def test_missing_labels_are_learned_from_texts(spark):
     # Made-up reviews: one telling word for each label among words that all share.
     telling = {"Positive": "great", "Negative": "awful", "Neutral": "average"}
