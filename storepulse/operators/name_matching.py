@@ -4,13 +4,18 @@ Comparing every reviewed name with every listed one grows with their product.
 Instead, a listed name is cut into one part more than the edits allowed. Edits
 can't touch all parts, so at least one stands unchanged in any name that close,
 shifted by no more places than there are edits. Equal parts are found by a
-hash join; only names that share one are compared.
+join; only names that share one are compared.
+
+The catalogue side of each join asks for a merge join: a few compressed
+columns look small enough to broadcast, but hold every name, and every part.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from storepulse.session import materialize
+
 #: Edits allowed for names from so many characters on; shorter names are never matched.
 ALLOWED_EDITS = {5: 1, 10: 2}
 
@@ -63,10 +68,11 @@ def closest_names(wanted: DataFrame, listed: DataFrame, allowed: dict[int, int]
     for least, edits in sorted(allowed.items(), reverse=True):
         size = F.length("wanted")
         fitting = wanted.where(size >= least if above is None else size.between(least, above - 1)).select("wanted", digits("wanted"))
-        pairs = (_probes(fitting, edits).join(_pieces(listed, edits), ["digits", "size", "part", "piece"])
-                 .select("wanted", "listed").distinct()
-                 .withColumn("edits", F.levenshtein("wanted", "listed", edits)).where("edits >= 0"))
+        pairs = (_probes(fitting, edits).join(_pieces(listed, edits).hint("merge"), ["digits", "size", "part", "piece"])
+                 .select("wanted", "listed", F.levenshtein("wanted", "listed", edits).alias("edits"))
+                 .where("edits >= 0").distinct())
         found, above = pairs if found is None else found.unionByName(pairs), least
+    found = materialize(found, "close-names")
     best = found.groupBy("wanted").agg(F.min("edits").alias("edits"))
     return found.join(best, ["wanted", "edits"])
 
@@ -78,9 +84,9 @@ def misspelt_review_apps(lost: DataFrame, names: DataFrame) -> DataFrame:
     listed names (``listed``). Of several names at the least distance the least
     one is given, and ``candidates`` counts them.
     """
-    lost = lost.select("app", "reviews", "valid_reviews", fold_name("app").alias("wanted"))
+    lost = materialize(lost.select("app", "reviews", "valid_reviews", fold_name("app").alias("wanted")), "lost-names")
     folded = names.distinct().groupBy(fold_name("listed").alias("listed")).agg(
         F.min("listed").alias("catalogue_app"), F.count("listed").alias("spellings"))
-    meant = (closest_names(lost.select("wanted").distinct(), folded.select("listed")).join(folded, "listed")
+    meant = (closest_names(lost.select("wanted").distinct(), folded.select("listed")).join(folded.hint("merge"), "listed")
              .groupBy("wanted", "edits").agg(F.min("catalogue_app").alias("catalogue_app"), F.sum("spellings").alias("candidates")))
     return lost.join(meant, "wanted").select("app", "reviews", "valid_reviews", "catalogue_app", "edits", "candidates")

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from storepulse.operators import listing_history, review_insights
+from storepulse.operators import listing_history, name_matching, review_insights
 from storepulse.plans import jobs
 from storepulse.schemas import APP_COLUMNS, APP_HEADER, APP_SCHEMA, REVIEW_COLUMNS, REVIEW_HEADER, REVIEW_SCHEMA
 
@@ -85,6 +85,24 @@ def test_exported_files_read_back_as_the_tables(spark, tmp_path):
         jobs.csv_export_job(spark, apps, reviews, out)
 
 
+def test_catalogue_names_are_never_broadcast(spark, monkeypatch, capsys):
+    # Names made up for the test, in a table that is small enough to broadcast.
+    apps = _apps(spark, [{"app": a} for a in ("Magic Notes", "Magic Noted", "Chess 2")])
+    reviews = _reviews(spark, [{"app": a, "sentiment_polarity": "0.5"} for a in ("Magic Nots", "Chess 3", "Chess 2")])
+    written = name_matching.materialize
+    monkeypatch.setattr(name_matching, "materialize", lambda df, purpose: df.explain() or written(df, purpose))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    try:
+        lost = review_insights.reconcile_review_apps(apps, reviews)
+        found = name_matching.misspelt_review_apps(lost, apps.select(apps.app.alias("listed"))).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [tuple(r) for r in found] == [("Magic Nots", 1, 1, "Magic Notes", 1, 1)]
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_agreement_weighs_apps_equally(spark):
     apps = _apps(spark, [
         {"app": "A", "category": "X", "rating": "4"}, {"app": "A", "category": "X", "rating": "4.0"},
