@@ -67,6 +67,19 @@ def test_campaigns_equal_comparing_all_pairs(spark, tmp_path, monkeypatch, compa
         jobs.review_campaigns_job(spark, spark.createDataFrame(rows, REVIEW_DDL), out)
 
 
+def test_unlike_texts_that_meet_are_not_shuffled(spark, monkeypatch):
+    """Texts of few different words share runs by chance; their runs are compared only if their sketches are alike."""
+    random_ = random.Random(1)
+    texts = [[random_.choice(("ka", "lo", "mi", "ru", "te", "so")) for _ in range(30)] for _ in range(200)]
+    texts += [t[:-1] + ["xi"] for t in texts[:20]]
+    pairs, compare = [], review_campaigns._near_identical
+    monkeypatch.setattr(review_campaigns, "_near_identical", lambda found, runs: pairs.append(found.count()) or compare(found, runs))
+    rows = spark.createDataFrame([(f"{i:03}", " ".join(t)) for i, t in enumerate(texts)], "key string, text string")
+    groups = {r.node: r.component for r in review_campaigns.near_identical_groups(rows).collect()}
+    assert groups == {f"{i:03}": f"{i % 200:03}" for i in (*range(20), *range(200, 220))}
+    assert sum(pairs) < 100
+
+
 def test_no_reviews_give_no_campaigns(spark, tmp_path):
     assert jobs.review_campaigns_job(spark, spark.createDataFrame([], REVIEW_DDL), str(tmp_path / "out")).count() == 0
     assert spark.read.parquet(str(tmp_path / "out/reviews")).count() == 0
