@@ -1,9 +1,14 @@
 """Distinct apps over spans of days, and phrases of complaints, on small made-up rows."""
 
+from collections import Counter
 import datetime
+from functools import partial
+import random
 
 from storepulse.operators.category_reach import apps_between, category_growth, sketch_days
+from storepulse.operators import complaint_phrases as phrases
 from storepulse.operators.complaint_phrases import complaint_phrases
+from storepulse.session import materialize
 
 LISTING = "category string, file_name string, app string"
 
@@ -43,3 +48,38 @@ def test_phrases_are_whole_and_typical(spark):
     assert [tuple(r)[1:] for r in got] == [
         (1, "keeps on crashing", 4, 0), (2, "it keeps on", 3, 0), (3, "on crashing", 4, 1), (4, "slow start", 1, 0)]
     assert complaint_phrases(apps, reviews.limit(0), min_reviews=1).count() == 0
+
+
+def test_phrases_are_counted_whole_over_many_blocks(spark, monkeypatch):
+    # Made-up reviews: random words, so that phrases recur within and between texts.
+    pick = random.Random(5)
+    rows = [(f"app {pick.randrange(6)}", " ".join(pick.choices("abc", k=pick.randrange(9))), pick.choice(["Negative", "Positive"])) for _ in range(400)]
+    apps = spark.createDataFrame([(f"app {i}", "AB"[i % 2], "Teen") for i in range(5)], "app string, category string, content_rating string")
+    reviews = spark.createDataFrame(rows, "app string, translated_review string, sentiment string")
+    counts, everywhere = Counter(), Counter()
+    for app, text, sentiment in rows:
+        words = text.split()
+        for phrase in {" ".join(words[i:i + k]) for k in (2, 3, 4) for i in range(len(words) - k + 1)}:
+            counts[phrase, None if app == "app 5" else "AB"[int(app[-1]) % 2], sentiment] += 1
+            everywhere[phrase] += sentiment == "Negative"
+    expected = {(phrase, category, n, counts[phrase, category, "Positive"]) for (phrase, category, sentiment), n in counts.items()
+                if sentiment == "Negative" and category and everywhere[phrase] >= 12}
+    monkeypatch.setattr(phrases, "_count_blocks", partial(phrases._count_blocks, block_bytes=1))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    try:
+        got = [tuple(r) for r in phrases.frequent_phrases(apps, reviews, 12, 4).collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(got) == len(expected) and set(got) == expected
+
+
+def test_only_the_best_phrases_are_written(spark, monkeypatch):
+    apps = spark.createDataFrame([("Alpha", "TOOLS", "Teen")], "app string, category string, content_rating string")
+    # Made-up reviews: each phrase is held by another number of them.
+    reviews = spark.range(1, 41).selectExpr("'Alpha' as app", "'Negative' as sentiment", "explode(array_repeat(translate(id, '0123456789', 'abcdefghij'), int(id))) as w") \
+        .selectExpr("app", "concat(w, ' fails') as translated_review", "sentiment")
+    written = []
+    monkeypatch.setattr(phrases, "materialize", lambda df, purpose: written.append(materialize(df, purpose)) or written[-1])
+    got = complaint_phrases(apps, reviews, top=3, min_reviews=1).orderBy("rank").collect()
+    assert [r.negative_reviews for r in got] == [40, 39, 38]
+    assert sum(df.count() for df in written) == 3
